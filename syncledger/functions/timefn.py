@@ -24,3 +24,8 @@ def is_rfc3339(text: Column) -> Column:
 def parse_rfc3339(text: Column) -> Column:
     """RFC 3339 text as a UTC ``timestamp_ntz``; NULL when it is not a valid date-time."""
     return F.when(is_rfc3339(text), utc_ntz(F.try_to_timestamp(text)))
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a zone-less timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
