@@ -6,25 +6,38 @@ only over the distinct reason texts: the rows themselves never leave the JVM.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SPACE = re.compile(r"\s+")
-NO_REASON = "(none)"
+NO_REASON = "(none)"  # label for a missing or blank reason
+
+
+def _reason_normalizer():
+    """The per-text function, built in a closure so executors need only the standard library."""
+    import re
+    import unicodedata
+
+    space = re.compile(r"\s+")
+
+    def normalize(text):
+        if text is None or text != text:
+            return NO_REASON
+        t = space.sub(" ", unicodedata.normalize("NFC", text).strip()).lower()
+        return t if t else NO_REASON
+
+    return normalize
+
+
+normalize_reason_text = _reason_normalizer()
+
+
+def _make_udf():
+    fn = _reason_normalizer()
 
+    def normalize_series(texts):
+        return texts.map(fn)
 
-def normalize_reason_text(text: str | None) -> str:
-    """NFC, outer white space removed, inner runs of white space collapsed, lower case."""
-    if text is None:
-        return NO_REASON
-    t = _SPACE.sub(" ", unicodedata.normalize("NFC", text).strip()).lower()
-    return t if t else NO_REASON
+    return F.pandas_udf(normalize_series, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def normalize_reason(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: normalize_reason_text(None if t is None or t != t else t))
+normalize_reason = _make_udf()

@@ -18,6 +18,8 @@ from syncledger.session import guarded_broadcast
 
 def entity_keys(entities: DataFrame, *extra: str) -> DataFrame:
     """One row per ``(file_id, entity_id)`` with ``extra`` columns (repeats are exact copies)."""
+    if not extra:
+        return entities.select("file_id", "entity_id").distinct()
     return entities.groupBy("file_id", "entity_id").agg(*[F.first(c).alias(c) for c in extra])
 
 
