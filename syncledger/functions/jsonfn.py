@@ -64,3 +64,14 @@ def merge_json_objects(stored, patch_map: Column) -> Column:
 def camel_to_snake(c) -> Column:
     """camelCase field names as snake_case (``fileId`` to ``file_id``)."""
     return F.lower(F.regexp_replace(_col(c), "([A-Z])", "_$1"))
+
+
+def parse_json_strict(text) -> Column:
+    """JSON text as a VARIANT, NULL unless the whole text is exactly one JSON value.
+
+    ``parse_json`` stops after the first complete value and ignores what follows; wrapping the
+    text in brackets turns any trailing token into a syntax error of a one-element array.
+    """
+    t = _col(text)
+    whole = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.when(whole, F.try_parse_json(t))

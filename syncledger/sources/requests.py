@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncledger.functions.ids import norm_uuid
-from syncledger.functions.jsonfn import camel_to_snake
+from syncledger.functions.jsonfn import camel_to_snake, parse_json_strict
 from syncledger.functions.timefn import parse_rfc3339
 
 # The write routes: (method, route template, path pattern). Ids match any non-slash text; their
@@ -63,7 +63,7 @@ def with_routes(log: DataFrame) -> DataFrame:
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Adds the parsed body (``body_v``), its shape and whether the shape suits the route."""
-    v = F.try_parse_json("body")
+    v = parse_json_strict("body")
     is_arr = F.try_variant_get(v, "$", "array<variant>").isNotNull()
     is_obj = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     shape = F.when(is_arr, "array").when(is_obj, "object")
