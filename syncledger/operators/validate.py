@@ -74,8 +74,8 @@ def _is_integer(t: Column) -> Column:
 
 
 def field_error(name: str, kind: str, required: bool) -> Column:
-    """The first problem of one field of the item, as ``name:code``, or NULL."""
-    obj = F.try_variant_get("item", "$", "map<string,variant>")
+    """The first problem of one field of the item (as map ``obj``), as ``name:code``, or NULL."""
+    obj = F.col("obj")
     present = F.coalesce(F.array_contains(F.map_keys(obj), name), F.lit(False))
     val = F.element_at(obj, F.lit(name))
     t = F.schema_of_variant(val)
@@ -102,18 +102,26 @@ def field_error(name: str, kind: str, required: bool) -> Column:
     return F.when(code.isNotNull(), F.concat(F.lit(name + ":"), code))
 
 
-def item_errors() -> Column:
-    """Errors of one parsed item (``item`` column) under its route's schema."""
-    by_route = F.lit(None).cast("array<string>")
-    for route, (fields, required, closed) in ROUTE_SCHEMAS.items():
-        errs = [field_error(n, k, n in required) for n, k in fields.items()]
-        arr = F.array_compact(F.array(*errs)) if errs else F.array().cast("array<string>")
-        if closed:
-            allowed = F.array(*[F.lit(n) for n in fields])
-            unknown = F.transform(F.array_except(F.col("keys"), allowed), lambda k: F.concat(k, F.lit(":unknown")))
-            arr = F.concat(arr, unknown)
-        by_route = F.when(F.col("route") == route, arr).otherwise(by_route)
-    return F.coalesce(by_route, F.array().cast("array<string>"))
+def route_item_errors(route: str) -> Column:
+    """Errors of one parsed item under the schema of ``route``; the item is in column ``obj``."""
+    fields, required, closed = ROUTE_SCHEMAS[route]
+    errs = [field_error(n, k, n in required) for n, k in fields.items()]
+    arr = F.array_compact(F.array(*errs)) if errs else F.array().cast("array<string>")
+    if closed:
+        allowed = F.array(*[F.lit(n) for n in fields])
+        unknown = F.transform(F.array_except(F.col("keys"), allowed), lambda k: F.concat(k, F.lit(":unknown")))
+        arr = F.concat(arr, unknown)
+    return arr
+
+
+def item_errors(items: DataFrame) -> DataFrame:
+    """``request_id, errs`` per item: each route's checks run only on that route's items."""
+    ok = items.filter("parse_ok").withColumn("obj", F.try_variant_get("item", "$", "map<string,variant>"))
+    parts = [ok.filter(F.col("route") == route).select("request_id", route_item_errors(route).alias("errs"))
+             for route in ROUTE_SCHEMAS]
+    bad = items.filter(~F.col("parse_ok") & F.col("item_no").isNotNull()).select(
+        "request_id", F.array(F.lit("json")).alias("errs"))
+    return reduce(DataFrame.unionByName, parts + [bad])
 
 
 def _path_ok(fmt, raw: Column) -> Column:
@@ -125,9 +133,8 @@ def _path_ok(fmt, raw: Column) -> Column:
 def request_errors(log: DataFrame) -> DataFrame:
     """One row per distinct request with its route and the sorted list of schema errors."""
     items = request_items(log)
-    per_item = (items.filter(F.col("parse_ok") | (F.col("item_no").isNotNull()))
-                .withColumn("errs", F.when(F.col("parse_ok"), item_errors()).otherwise(F.array(F.lit("json"))))
-                .groupBy("request_id").agg(F.flatten(F.collect_list("errs")).alias("item_errs")))
+    per_item = (item_errors(items).groupBy("request_id")
+                .agg(F.flatten(F.collect_list("errs")).alias("item_errs")))
     r = parse_bodies(with_routes(log))
     path_ok = F.lit(True)
     for route, (f1, f2) in PATH_FORMATS.items():
