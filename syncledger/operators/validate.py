@@ -115,13 +115,16 @@ def route_item_errors(route: str) -> Column:
 
 
 def item_errors(items: DataFrame) -> DataFrame:
-    """``request_id, errs`` per item: each route's checks run only on that route's items."""
-    ok = items.filter("parse_ok").withColumn("obj", F.try_variant_get("item", "$", "map<string,variant>"))
-    parts = [ok.filter(F.col("route") == route).select("request_id", route_item_errors(route).alias("errs"))
-             for route in ROUTE_SCHEMAS]
-    bad = items.filter(~F.col("parse_ok") & F.col("item_no").isNotNull()).select(
-        "request_id", F.array(F.lit("json")).alias("errs"))
-    return reduce(DataFrame.unionByName, parts + [bad])
+    """``request_id, errs`` per item in one pass: the item is cast to a map once and only its
+    route's checks apply."""
+    ok = items.withColumn("obj", F.try_variant_get("item", "$", "map<string,variant>"))
+    errs = F.lit(None).cast("array<string>")
+    for route in ROUTE_SCHEMAS:
+        errs = F.when(F.col("route") == route, route_item_errors(route)).otherwise(errs)
+    errs = F.when(~F.col("parse_ok"), F.array(F.lit("json"))).otherwise(
+        F.coalesce(errs, F.array().cast("array<string>")))
+    return (ok.filter(F.col("parse_ok") | F.col("item_no").isNotNull())
+            .select("request_id", errs.alias("errs")))
 
 
 def _path_ok(fmt, raw: Column) -> Column:
