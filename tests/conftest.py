@@ -10,8 +10,6 @@ from syncledger.session import build_session
 def spark():
     s = build_session("local[4]", spark__sql__shuffle__partitions="4")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="syncledger-tests-"))
     yield s
 
 
