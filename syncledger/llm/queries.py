@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncledger.llm import quality_rules
+from syncledger.llm import exact_duplicates, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +17,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     m = "measures."
     return judged.select("row.doc_id", m + "n_words", m + "word_chars", m + "n_symbols", m + "n_dup_lines",
                          m + "n_repeat_words", "base_failed", "kept")
+
+
+def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the row that stays of all equal texts, and how many there are."""
+    return exact_duplicates.find_duplicates(_table(spark, data_dir, "documents"))[0]
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of sources weighted 5, 2, 1 in turn."""
+    return source_mixing.mix(_table(spark, data_dir, "documents")).drop("source")
