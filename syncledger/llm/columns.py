@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -33,3 +33,9 @@ def words(text: Column) -> Column:
 def packed(docs: DataFrame, name: str = "row") -> DataFrame:
     """Every row of ``docs`` as one struct column, so that added columns cannot clash with it."""
     return docs.select(F.struct("*").alias(name))
+
+
+def one_of_each(df: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of ``keys``, for keys that only repeated rows share."""
+    copies = Window.partitionBy(*keys).orderBy(*keys)
+    return df.select("*", F.row_number().over(copies).alias("copy_number")).filter("copy_number = 1").drop("copy_number")

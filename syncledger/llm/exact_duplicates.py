@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm.columns import packed, text_or_empty, without_white_space
+from syncledger.llm.columns import one_of_each, packed, text_or_empty, without_white_space
 from syncledger.session import new_work_dir, stored
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -129,6 +129,4 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     rows = _fingerprinted(docs).withColumn("doc_id", F.col("row.doc_id"))
     matched = rows.alias("d").join(stays.alias("s"), [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
     # Only rows that repeat their doc_id and text can still share all three keys.
-    return (matched.select("d.*").withColumn("copy", F.expr(
-        "row_number() over (partition by digest, n_chars, doc_id order by digest)"))
-        .filter("copy = 1").select("row.*"))
+    return one_of_each(matched.select("d.*"), *keys).select("row.*")

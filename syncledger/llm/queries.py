@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncledger.llm import exact_duplicates, quality_rules, source_mixing
+from syncledger.llm import exact_duplicates, near_duplicates, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,8 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix of sources weighted 5, 2, 1 in turn."""
     return source_mixing.mix(_table(spark, data_dir, "documents")).drop("source")
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and the one document of it that stays."""
+    return near_duplicates.find_near_duplicates(_table(spark, data_dir, "documents")).drop("content")
