@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 from syncledger.llm.columns import one_of_each, packed, text_or_empty, without_white_space
 from syncledger.session import new_work_dir, stored
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Many small state partitions would each reserve megabytes of disk in advance and upload whole
+# snapshots; without that they take what their rows need.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def digest(text: Column) -> Column:
@@ -44,8 +49,9 @@ class DuplicateIndex:
         """Stream new rows (digest, n_chars, doc_id, locator) through the state."""
         inbox = f"{self.folder}/inbox"
         fingerprints.write.mode("append").parquet(inbox)
-        before = self.spark.conf.get(STATE_STORE, None)
-        self.spark.conf.set(STATE_STORE, ROCKSDB)
+        before = {key: self.spark.conf.get(key, None) for key in STATE_STORE}
+        for key, value in STATE_STORE.items():
+            self.spark.conf.set(key, value)
         try:
             arrivals = self.spark.readStream.schema(fingerprints.schema).parquet(inbox)
             state = arrivals.groupBy("digest").agg(
@@ -56,10 +62,11 @@ class DuplicateIndex:
                      .foreachBatch(self._save).start())
             query.awaitTermination()
         finally:
-            if before is None:
-                self.spark.conf.unset(STATE_STORE)
-            else:
-                self.spark.conf.set(STATE_STORE, before)
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
 
     def _save(self, changed: DataFrame, batch: int) -> None:
         # A batch that is run again after a failure replaces its own folder.
