@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from syncledger.llm import exact_duplicates, near_duplicates, quality_rules, source_mixing
+from syncledger.llm import exact_duplicates, near_duplicates, piece_tokens, quality_rules, source_mixing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +33,10 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and the one document of it that stays."""
     return near_duplicates.find_near_duplicates(_table(spark, data_dir, "documents")).drop("content")
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of what they decode to."""
+    tokens = piece_tokens.decode(piece_tokens.encode(_table(spark, data_dir, "documents")))
+    return tokens.select("doc_id", F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2("text", 256).alias("decoded_sha256"))
