@@ -35,7 +35,11 @@ def packed(docs: DataFrame, name: str = "row") -> DataFrame:
     return docs.select(F.struct("*").alias(name))
 
 
+def numbered_copies(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with ``copy`` counting from 1 for each value of ``keys``, which only repeated rows share."""
+    return df.select("*", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)).alias("copy"))
+
+
 def one_of_each(df: DataFrame, *keys: str) -> DataFrame:
     """One row for each value of ``keys``, for keys that only repeated rows share."""
-    copies = Window.partitionBy(*keys).orderBy(*keys)
-    return df.select("*", F.row_number().over(copies).alias("copy_number")).filter("copy_number = 1").drop("copy_number")
+    return numbered_copies(df, *keys).filter("copy = 1").drop("copy")

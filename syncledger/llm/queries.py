@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_duplicates, near_duplicates, piece_tokens, quality_rules, source_mixing
+from syncledger.llm import exact_duplicates, near_duplicates, piece_tokens, quality_rules, source_mixing, web_archives
+from syncledger.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,13 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = piece_tokens.decode(piece_tokens.encode(_table(spark, data_dir, "documents")))
     return tokens.select("doc_id", F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and report each page's payload and record."""
+    folder = new_work_dir(spark, "archives")
+    web_archives.write_archives(_table(spark, data_dir, "pages"), folder)
+    captures = web_archives.payload_sizes(web_archives.read_captures(spark, folder))
+    page = lambda c: F.nullif(F.split_part(F.col(c), F.lit(":"), F.lit(3)), F.lit("")).cast("long")
+    return captures.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                           page("refers_to").alias("refers_to"))
