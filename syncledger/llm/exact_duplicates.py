@@ -92,11 +92,10 @@ def check_bytes(docs: DataFrame, groups: DataFrame) -> None:
     """Compare every text of a group with the text that stays; raise if a digest is shared by chance."""
     rows = _fingerprinted(docs).select("digest", "n_chars", F.col("row.doc_id").alias("doc_id"),
                                        text_or_empty("row.text").alias("text"))
-    hits = groups.filter("group_size > 1")
-    stays = rows.join(hits, "digest").filter(
-        F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars")))
+    hits = stored(rows.join(groups.filter("group_size > 1"), "digest"), "duplicate-hits")
+    stays = hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars")))
     stays = stays.select("digest", without_white_space(F.col("text")).alias("kept_text"))
-    differing = rows.join(stays, "digest").filter(without_white_space(F.col("text")) != F.col("kept_text"))
+    differing = hits.join(stays, "digest").filter(without_white_space(F.col("text")) != F.col("kept_text"))
     if not differing.isEmpty():
         raise ValueError("different texts share a SHA-256 digest")
 
