@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_duplicates, near_duplicates, piece_tokens, quality_rules, source_mixing, web_archives
+from syncledger.llm import exact_duplicates, near_duplicates, piece_tokens, quality_rules, source_mixing, toxicity, web_archives
 from syncledger.session import new_work_dir
 
 
@@ -51,3 +51,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda c: F.nullif(F.split_part(F.col(c), F.lit(":"), F.lit(3)), F.lit("")).cast("long")
     return captures.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                            page("refers_to").alias("refers_to"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from labelled documents outside the held-out quarter."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scores = toxicity.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
