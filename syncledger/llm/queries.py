@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_duplicates, near_duplicates, piece_tokens, quality_rules, source_mixing, toxicity, web_archives
+from syncledger.llm import exact_duplicates, language_id, near_duplicates, piece_tokens, quality_rules, source_mixing, toxicity, web_archives
 from syncledger.session import new_work_dir
 
 
@@ -58,3 +58,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     scores = toxicity.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from documents outside the held-out fifth."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return language_id.identify(_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
