@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm import exact_duplicates, language_id, near_duplicates, piece_tokens, quality_rules, source_mixing, toxicity, web_archives
+from syncledger.llm import (
+    exact_duplicates,
+    language_id,
+    near_duplicates,
+    piece_tokens,
+    quality_resampling,
+    quality_rules,
+    source_mixing,
+    toxicity,
+    web_archives,
+)
 from syncledger.session import new_work_dir
 
 
@@ -65,3 +75,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     return language_id.identify(_table(spark, data_dir, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of as large a share of all documents as is good among the labelled ones, by likeness to those."""
+    labels = _table(spark, data_dir, "labels").filter("quality is not null")
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
+    return quality_resampling.resample(_table(spark, data_dir, "documents"), labels.filter("quality = 1"), share)
