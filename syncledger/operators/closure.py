@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from syncledger.functions.ids import norm_uuid
 from syncledger.schema import FINISHED_ENTITY_STATUSES
-from syncledger.session import guarded_broadcast
+from syncledger.session import cut
 from syncledger.sources.state import State
 
 
@@ -44,13 +44,13 @@ def finished_per_file(entities: DataFrame, file_ids: DataFrame | None = None) ->
     """Distinct finished entity keys per file, optionally only for the files in ``file_ids``."""
     e = entities.filter(F.col("status").isin(*FINISHED_ENTITY_STATUSES)).select("file_id", "entity_id")
     if file_ids is not None:
-        e = e.join(guarded_broadcast(file_ids.select("file_id").distinct()), "file_id", "left_semi")
+        e = e.join(cut(file_ids.select("file_id").distinct()), "file_id", "left_semi")
     return e.groupBy("file_id").agg(F.count_distinct("entity_id").alias("finished"))
 
 
 def changeset_files(state: State, jobs: DataFrame) -> DataFrame:
     """Distinct ``(changeset_id, file_id)`` of in-progress files holding a requested changeset."""
-    cs = guarded_broadcast(requested(jobs, "changeset", "changeset_id"))
+    cs = cut(requested(jobs, "changeset", "changeset_id"))
     pairs = (state.sync_entities.select("changeset_id", "file_id")
              .join(cs, "changeset_id", "left_semi").distinct())
     files = state.sync_files.filter(F.col("status") == "inprogress").select("file_id", "sync_id")
@@ -72,7 +72,7 @@ def close_files(files: DataFrame, entities: DataFrame, candidates: DataFrame | N
     """
     open_files = files.filter(F.col("status") != "completed")
     if candidates is not None:
-        open_files = open_files.join(guarded_broadcast(candidates.select("file_id").distinct()),
+        open_files = open_files.join(cut(candidates.select("file_id").distinct()),
                                      "file_id", "left_semi")
         counts = finished_per_file(entities, open_files)
     else:
@@ -153,7 +153,7 @@ def close_cascade(state: State, jobs: DataFrame, now):
     candidates = (nominations.select("file_id")
                   .unionByName(requested(jobs, "file", "file_id")).distinct())
     new_files, closed_files = close_files(state.sync_files, state.sync_entities, candidates, now)
-    closed_files = guarded_broadcast(closed_files)
+    closed_files = cut(closed_files)
     run_ids = (closed_files.select(F.col("sync_id").alias("id"))
                .unionByName(requested(jobs, "sync")).distinct())
     new_runs, closed_runs = close_syncs(state.sync_runs, new_files, run_ids, now)

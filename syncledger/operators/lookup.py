@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from syncledger.functions.jsonfn import fix_diff_kind, is_fix_diff, metadata_keys
 from syncledger.functions.timefn import ntz_micros
-from syncledger.session import guarded_broadcast
+from syncledger.session import cut
 
 
 def filter_syncs(runs: DataFrame, statuses=None, layer_ids=None, geometry_types=None,
@@ -104,7 +104,7 @@ def resolve_closure_targets(state, jobs: DataFrame) -> DataFrame:
 
 def entity_rows(entities: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored entity rows for the ``(file_id, entity_id)`` keys given, exact repeats once."""
-    return (entities.join(guarded_broadcast(keys.select("file_id", "entity_id").distinct()),
+    return (entities.join(cut(keys.select("file_id", "entity_id").distinct()),
                           ["file_id", "entity_id"], "left_semi")
             .dropDuplicates(["file_id", "entity_id"]))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncledger.operators.sequence import resolve_claims
-from syncledger.session import guarded_broadcast
+from syncledger.session import cut
 from syncledger.sources.requests import date_field, field, json_field, sent, uuid_field
 
 
@@ -166,7 +166,7 @@ def entity_requests(items: DataFrame, file_from_path: bool = True) -> DataFrame:
     file_id = F.col("path_id") if file_from_path else uuid_field("fileId")
     cols = [
         "request_id", "seq", "item_no", file_id.alias("file_id"),
-        F.coalesce(field("entityId", "string"), F.col("path_sub_id")).alias("entity_id"),
+        F.coalesce("path_sub_id", field("entityId", "string")).alias("entity_id"),
         uuid_field("changesetId").alias("changeset_id"), field("status", "string").alias("status"),
         field("action", "string").alias("action"), field("failReason", "string").alias("fail_reason"),
     ]
@@ -187,7 +187,7 @@ def _file_found(reqs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _stored_keys(entities: DataFrame, reqs: DataFrame) -> DataFrame:
-    keys = guarded_broadcast(reqs.select("file_id", "entity_id").distinct())
+    keys = cut(reqs.select("file_id", "entity_id").distinct())
     return (entities.join(keys, ["file_id", "entity_id"], "left_semi").dropDuplicates(["file_id", "entity_id"])
             .select("file_id", "entity_id", F.lit(True).alias("in_table"), F.col("status").alias("st_status"),
                     F.col("changeset_id").alias("st_changeset_id"), F.col("action").alias("st_action"),
@@ -236,7 +236,7 @@ def register_entities_bulk(runs: DataFrame, files: DataFrame, entities: DataFram
 
     # Plain mode: all or nothing against existing keys and earlier accepted requests.
     plain = per.filter(~F.col("rerun_mode"))
-    plain_items = r.filter(~F.col("rerun_mode"))
+    plain_items = r.filter(~F.col("rerun_mode") & F.col("entity_id").isNotNull())
     claims = plain_items.select("request_id", "seq", F.lit("entity").alias("claim"),
                                 F.concat_ws("|", "file_id", "entity_id").alias("key")).distinct()
     taken = plain_items.filter("in_table").select(F.lit("entity").alias("claim"),
@@ -247,12 +247,12 @@ def register_entities_bulk(runs: DataFrame, files: DataFrame, entities: DataFram
         "outcome", F.coalesce(F.col("static_fail"),
                               F.when(F.col("conflict_entity"), F.lit("EntityAlreadyExists")).otherwise("created")))
     ok_plain = plain_out.filter(F.col("outcome") == "created").select("request_id")
-    inserted = (r.join(ok_plain, "request_id", "left_semi")
+    inserted = (plain_items.join(ok_plain, "request_id", "left_semi")
                 .select("entity_id", "file_id", "changeset_id",
                         F.coalesce("status", F.lit("inprogress")).alias("status"), "action", "fail_reason"))
 
     # Rerun mode: per key, items create while the key is new or still inrerun.
-    up = r.filter(F.col("rerun_mode") & F.col("static_fail").isNull())
+    up = r.filter(F.col("rerun_mode") & F.col("static_fail").isNull() & F.col("entity_id").isNotNull())
     open_at_start = ~F.col("in_table") | (F.col("st_status") == "inrerun")
     closes = ~F.col("in_table") | F.col("sent_status")
     w = Window.partitionBy("file_id", "entity_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

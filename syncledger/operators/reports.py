@@ -13,7 +13,7 @@ from syncledger.functions.text import normalize_reason
 from syncledger.functions.timefn import ntz_micros
 from syncledger.operators.lookup import last_reruns, latest_syncs
 from syncledger.schema import FINISHED_ENTITY_STATUSES
-from syncledger.session import guarded_broadcast
+from syncledger.session import cut
 
 
 def entity_keys(entities: DataFrame, *extra: str) -> DataFrame:
@@ -70,7 +70,7 @@ def layer_status(runs: DataFrame, files: DataFrame) -> DataFrame:
 def file_closure_blockers(files: DataFrame, entities: DataFrame) -> DataFrame:
     """For every file not yet completed: would a closure request close it, and if not, why."""
     open_files = files.filter(F.col("status") != "completed")
-    counts = file_counts(entities.join(guarded_broadcast(open_files.select("file_id")), "file_id", "left_semi"))
+    counts = file_counts(entities.join(cut(open_files.select("file_id")), "file_id", "left_semi"))
     out = open_files.join(counts.select("file_id", "entities", "finished"), "file_id", "left").withColumns({
         "entities": F.coalesce("entities", F.lit(0)).cast("bigint"),
         "finished": F.coalesce("finished", F.lit(0)).cast("bigint"),
@@ -116,7 +116,7 @@ def entity_attempts(history: DataFrame, runs: DataFrame, entities: DataFrame) ->
     per = (h.groupBy("entity_id", "file_id")
            .agg(F.array_sort(F.collect_list(order)).alias("h"))
            .withColumn("history_statuses", F.transform("h", lambda x: x["status"])))
-    cur = entity_keys(entities.join(guarded_broadcast(per.select("file_id", "entity_id")),
+    cur = entity_keys(entities.join(cut(per.select("file_id", "entity_id")),
                                     ["file_id", "entity_id"], "left_semi"), "status")
     out = per.join(cur.withColumnRenamed("status", "current_status"), ["entity_id", "file_id"], "left")
     return out.select("entity_id", "file_id", "history_statuses", "current_status",
@@ -148,7 +148,7 @@ def fail_reason_summary(entities: DataFrame, files: DataFrame, runs: DataFrame)
     failed = (entities.filter(F.col("status") == "failed")
               .groupBy("file_id", "entity_id").agg(F.first("fail_reason").alias("fail_reason")))
     raw = failed.select("fail_reason").distinct()
-    reasons = guarded_broadcast(raw.withColumn("reason", normalize_reason("fail_reason")))
+    reasons = cut(raw.withColumn("reason", normalize_reason("fail_reason")))
     geo = files.select("file_id", "sync_id").join(
         runs.select(F.col("id").alias("sync_id"), "geometry_type"), "sync_id")
     j = (failed.join(reasons, failed["fail_reason"].eqNullSafe(reasons["fail_reason"]))

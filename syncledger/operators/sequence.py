@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from syncledger.session import cut
 
-MAX_ROUNDS = 1000
-
 
 def resolve_claims(requests: DataFrame, claims: DataFrame, taken: DataFrame, kinds,
                    needs: DataFrame | None = None) -> DataFrame:
     """Decide which requests are accepted when applied in ``seq`` order.
 
     ``requests``: ``request_id, seq, static_ok``.
-    ``claims``: ``request_id, seq, claim, key`` -- keys the request would create, by kind.
+    ``claims``: ``request_id, seq, claim, key`` -- keys the request would create, by kind. A claim
+    whose optional column ``takes`` is false needs its key to be free but leaves it free.
     ``taken``: ``claim, key`` -- keys that already exist.
     ``kinds``: the claim kinds used.
     ``needs``: ``request_id, seq, claim, key`` -- keys that must exist when the request applies.
@@ -35,9 +34,11 @@ def resolve_claims(requests: DataFrame, claims: DataFrame, taken: DataFrame, kin
     """
     kinds = list(kinds)
     have = taken.select("claim", "key", F.lit(True).alias("in_table")).distinct()
+    if "takes" not in claims.columns:
+        claims = claims.withColumn("takes", F.lit(True))
     c = cut(claims.join(have, ["claim", "key"], "left").withColumn("in_table", F.coalesce("in_table", F.lit(False))))
     if needs is None:
-        needs = claims.limit(0)
+        needs = claims.drop("takes").limit(0)
     n = cut(needs.join(have, ["claim", "key"], "left").withColumn("in_table", F.coalesce("in_table", F.lit(False))))
     base = requests.select("request_id", "seq", "static_ok")
 
@@ -46,22 +47,20 @@ def resolve_claims(requests: DataFrame, claims: DataFrame, taken: DataFrame, kin
     unmet = n.filter(~F.col("in_table")).select("request_id").distinct().withColumn("unmet", F.lit(True))
     g = (base.join(table_hit, "request_id", "left").join(unmet, "request_id", "left")
          .withColumn("ok", F.col("static_ok") & ~F.coalesce("table_hit", F.lit(False)) & F.col("unmet").isNull()))
-    first = (c.join(g.filter("ok").select("request_id"), "request_id", "left_semi")
+    first = (c.filter("takes").join(g.filter("ok").select("request_id"), "request_id", "left_semi")
              .groupBy("claim", "key").agg(F.min("seq").alias("first_seq")))
     lost = (c.join(first, ["claim", "key"]).filter(F.col("first_seq") < F.col("seq"))
             .select("request_id").distinct().withColumn("lost", F.lit(True)))
     acc = cut(g.join(lost, "request_id", "left").select(
         "request_id", "seq", (F.col("ok") & F.col("lost").isNull()).alias("accepted")))
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = cut(_round(base, c, n, acc))
         changed = (nxt.join(acc.withColumnRenamed("accepted", "prev"), ["request_id", "seq"])
                    .filter(F.col("accepted") != F.col("prev")).limit(1).count())
         acc = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("request collisions did not resolve")
 
     conflicts = _claim_conflicts(c, acc)
     flags = conflicts.groupBy("request_id").agg(
@@ -76,7 +75,7 @@ def resolve_claims(requests: DataFrame, claims: DataFrame, taken: DataFrame, kin
 
 
 def _winners(c: DataFrame, acc: DataFrame) -> DataFrame:
-    return (c.join(acc.filter("accepted").select("request_id"), "request_id", "left_semi")
+    return (c.filter("takes").join(acc.filter("accepted").select("request_id"), "request_id", "left_semi")
             .groupBy("claim", "key").agg(F.min("seq").alias("win_seq")))
 
 

@@ -26,7 +26,7 @@ def _route_items(spark, data_dir, route, out):
     checked = cut(request_errors(log).filter(F.col("route") == route))
     write_result(checked.filter("NOT valid"), out, "quarantine")
     ok = checked.filter("valid").select("request_id")
-    return request_items(log).filter(F.col("route") == route).join(ok, "request_id", "left_semi")
+    return request_items(log, keep_empty=True).filter(F.col("route") == route).join(ok, "request_id", "left_semi")
 
 
 def register_syncs(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
@@ -235,7 +235,8 @@ def purge_cascade(spark: SparkSession, data_dir: str, cutoff="2024-04-01 00:00:0
 def _admission(spark, data_dir, out):
     state = read_state(spark, data_dir)
     reqs = RR.rerun_requests(_route_items(spark, data_dir, "POST /sync/{id}/rerun", out))
-    return state, write_result(RR.admit_reruns(state.sync_runs, reqs), out, "admission")
+    closing = RR.rerun_candidates(state.sync_runs, state.sync_files, state.sync_entities).filter("closes_instead")
+    return state, write_result(RR.admit_reruns(state.sync_runs, reqs, closing), out, "admission")
 
 
 def _rerun(spark, data_dir, out_dir, name, now=None):

@@ -1,4 +1,4 @@
-"""Session settings, shared work folders and guarded broadcasts.
+"""Session settings and shared work folders.
 
 Jobs write their results and cut lineage under the shared folder that the cluster names in
 ``spark.checkpoint.dir``. Only a local session without that setting gets a private folder.
@@ -11,10 +11,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a request-derived key set may hold to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def build_session(master: str = "local[*]", app: str = "syncledger", **conf) -> SparkSession:
@@ -64,16 +60,6 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def guarded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a derived key set only when its measured row count is within ``max_rows``.
-
-    The frame is checkpointed first so that counting it does not compute it twice. Above the
-    bound the plain frame is returned and the join shuffles, with AQE splitting skewed keys.
-    """
-    df = cut(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def utc_now() -> datetime:
     """The current time as a naive UTC timestamp, read once per job."""
     return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -79,18 +79,19 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     })
 
 
-def request_items(log: DataFrame) -> DataFrame:
+def request_items(log: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Typed request items: one per array element, one per object body, one failed row otherwise.
 
     Columns: request_id, seq, received_at, route, path_id, path_sub_id, item_no, parse_ok,
-    set_fields, keys (camelCase keys sent) and item (the item as a VARIANT).
+    set_fields, keys (camelCase keys sent) and item (the item as a VARIANT). With ``keep_empty``
+    an empty array gives one row without an item.
     """
     r = parse_bodies(with_routes(log))
     items = (F.when(F.col("shape_ok") & (F.col("shape") == "array"),
                     F.try_variant_get("body_v", "$", "array<variant>"))
              .when(F.col("shape_ok"), F.array(F.col("body_v")))
              .otherwise(F.array(F.lit(None).cast("variant"))))
-    x = r.select("*", F.posexplode(items).alias("pos", "item"))
+    x = r.select("*", (F.posexplode_outer if keep_empty else F.posexplode)(items).alias("pos", "item"))
     obj = F.try_variant_get("item", "$", "map<string,variant>")
     keys = F.array_sort(F.map_keys(obj))
     ok = F.col("shape_ok") & obj.isNotNull()

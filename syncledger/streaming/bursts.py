@@ -63,53 +63,44 @@ def debounce(clean: DataFrame, gap_seconds: float = 60.0) -> DataFrame:
         (F.count(F.lit(1)) - 1).cast("int").alias("repeats")).drop("seg")
 
 
-def _greedy_keep(ttl_us: int, with_seg: bool = False):
+def _greedy_keep(ttl_us: int):
     """Per segment: keep a request unless a kept one lies within ``ttl`` before it (closure)."""
     def keep(pdf):
         import pandas as pd
 
         pdf = pdf.sort_values("us", kind="stable")
-        kept_ts, kept_us, dropped = [], [], []
+        kept_ts, dropped = [], []
         last = None
         for us, ts in zip(pdf["us"].tolist(), pdf["ts"].tolist()):
-            if last is not None and (us == kept_us[-1] or us < last + ttl_us):
+            if last is not None and us <= last + ttl_us:
                 dropped[-1] += 1
                 continue
             last = us
-            kept_us.append(us)
             kept_ts.append(ts)
             dropped.append(0)
         n = len(kept_ts)
         out = {"kind": [pdf["kind"].iloc[0]] * n, "id": [pdf["id"].iloc[0]] * n}
-        if with_seg:
-            out["seg"] = [int(pdf["seg"].iloc[0])] * n
         out.update({"ts": kept_ts, "dropped": dropped})
         return pd.DataFrame(out)
     return keep
 
 
-def throttle(clean: DataFrame, ttl_seconds: float = 10.0, with_segment_end: bool = False) -> DataFrame:
+def throttle(clean: DataFrame, ttl_seconds: float = 10.0) -> DataFrame:
     """Kept requests: a request is kept unless a kept request of its key lies in [ts - ttl, ts).
 
     Requests at the same instant keep one. ``dropped`` counts the requests each kept one absorbed.
-    With ``with_segment_end`` each row also carries ``seg_end``, the last request time of its
-    independent segment, which streaming uses to know when a decision can no longer change.
     """
     ttl_us = int(ttl_seconds * 1_000_000)
     d = with_previous(clean)
-    starts = F.col("prev_us").isNull() | ((F.col("us") - F.col("prev_us")) >= F.lit(ttl_us))
+    starts = F.col("prev_us").isNull() | ((F.col("us") - F.col("prev_us")) > F.lit(ttl_us))
     d = number_segments(d, starts).select("kind", "id", "ts", "us", "seg")
     # Most segments hold one request, which is simply kept; only longer ones need the greedy rule.
     sizes = d.groupBy("kind", "id", "seg").agg(F.count(F.lit(1)).alias("n"))
     d = d.join(sizes, ["kind", "id", "seg"])
-    single = d.filter(F.col("n") == 1).select("kind", "id", "seg", "ts", F.lit(0).alias("dropped"))
+    single = d.filter(F.col("n") == 1).select("kind", "id", "ts", F.lit(0).alias("dropped"))
     multi = d.filter(F.col("n") > 1).drop("n").groupBy("kind", "id", "seg").applyInPandas(
-        _greedy_keep(ttl_us, with_seg=True), "kind string, id string, seg bigint, ts timestamp, dropped int")
-    kept = single.unionByName(multi)
-    if not with_segment_end:
-        return kept.drop("seg")
-    ends = d.groupBy("kind", "id", "seg").agg(F.max("ts").alias("seg_end"))
-    return kept.join(ends, ["kind", "id", "seg"]).drop("seg")
+        _greedy_keep(ttl_us), "kind string, id string, ts timestamp, dropped int")
+    return single.unionByName(multi)
 
 
 # Bursts of repeated requests, oracle for debounce: gaps larger than 60 seconds split bursts.

@@ -21,7 +21,7 @@ def brute_throttle(rows, ttl):
     kept = {}
     for k, i, t in norm:
         last = kept.get((k, i))
-        if last is not None and t - last < ttl:
+        if last is not None and t - last <= ttl:
             continue
         kept[(k, i)] = t
         out[(k, i, t)] = 0
@@ -65,3 +65,18 @@ def test_stream_closure_equals_one_cascade(spark, data_root):
     once = sorted(tuple(r) for r in closure.close_cascade(spark, d).collect())
     streamed = sorted((r.kind, r.id) for r in streams.stream_closure(spark, d).collect())
     assert streamed == once
+
+
+def test_streams_survive_restarts_and_very_late_requests(spark, workdir):
+    t0 = datetime(2024, 3, 1)
+    at = lambda *seconds: [("file", A, t0 + timedelta(seconds=s)) for s in seconds]
+    parts = [at(0, 50, 400), at(365 * 86400), at(100, 410, 410, 365 * 86400 + 10)]
+    seen = []
+    for part in parts:
+        seen += part
+        spark.createDataFrame(part, CLOSURE_REQUESTS).coalesce(1).write.mode("append").parquet(f"{workdir}/closure_requests.parquet")
+        clean = bursts.clean_requests(spark.createDataFrame(seen, CLOSURE_REQUESTS).dropDuplicates())
+        for run, batch in ((streams.debounce_closure_requests, bursts.debounce(clean, 60)), (streams.throttle_closure_requests, bursts.throttle(clean, 10))):
+            for _ in range(2):  # the second run finds no new file
+                got = run(spark, workdir, out_dir=f"{workdir}/{run.__name__}")
+                assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
