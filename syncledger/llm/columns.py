@@ -30,6 +30,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))
 
 
+def id_key(column: str | Column) -> Column:
+    """A text that is never NULL and equal only for equal ids.
+
+    Joins and windows on it share one shuffle; a NULL-safe join on the id itself would need a second.
+    """
+    return F.coalesce(F.concat(F.lit("="), (F.col(column) if isinstance(column, str) else column).cast("string")), F.lit(""))
+
+
 def packed(docs: DataFrame, name: str = "row") -> DataFrame:
     """Every row of ``docs`` as one struct column, so that added columns cannot clash with it."""
     return docs.select(F.struct("*").alias(name))

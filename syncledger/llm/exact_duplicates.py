@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm.columns import one_of_each, packed, text_or_empty, without_white_space
+from syncledger.llm.columns import id_key, one_of_each, packed, text_or_empty, without_white_space
 from syncledger.session import new_work_dir, stored
 
 # Many small state partitions would each reserve megabytes of disk in advance and upload whole
@@ -130,9 +130,8 @@ def _no_groups(prints: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, chosen as in ``find_duplicates``."""
     _, groups = find_duplicates(docs)
-    keys = ["digest", "n_chars", "doc_id"]
-    stays = groups.select("digest", F.col("keep_chars").alias("n_chars"), F.col("keep_id").alias("doc_id"))
-    rows = _fingerprinted(docs).withColumn("doc_id", F.col("row.doc_id"))
-    matched = rows.alias("d").join(stays.alias("s"), [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+    keys = ["digest", "n_chars", "doc_key"]
+    stays = groups.select("digest", F.col("keep_chars").alias("n_chars"), id_key("keep_id").alias("doc_key"))
+    matched = _fingerprinted(docs).withColumn("doc_key", id_key("row.doc_id")).join(stays, keys)
     # Only rows that repeat their doc_id and text can still share all three keys.
-    return one_of_each(matched.select("d.*"), *keys).select("row.*")
+    return one_of_each(matched, *keys).select("row.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncledger.llm.columns import numbered_copies, packed, text_or_empty
+from syncledger.llm.columns import id_key, numbered_copies, packed, text_or_empty
 from syncledger.llm.text_arrays import slices
 from syncledger.session import stored
 
@@ -92,13 +92,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     """
     html = text_or_empty("row.html")
     rows = packed(pages).select(F.col("row.page_id").alias("page_id"), F.regexp_replace(text_or_empty("row.url"), "[\r\n]", "").alias("url"),
-                                html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    captures = rows.groupBy("digest", "page_id").agg(F.count("*").alias("n"))
+                                html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), id_key("row.page_id").alias("page_key"))
+    captures = rows.select("digest", "page_key", "page_id").distinct()
     firsts = captures.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    plan = stored(captures.join(firsts, "digest").select(
-        F.col("digest").alias("of_digest"), F.col("page_id").alias("of_page"), "first_id"), "capture-plan")
-    known = rows.join(plan, (F.col("digest") == F.col("of_digest")) & F.col("page_id").eqNullSafe(F.col("of_page")))
-    numbered = numbered_copies(known, "digest", "page_id")
+    plan = stored(captures.join(firsts, "digest").select("digest", "page_key", "first_id"), "capture-plan")
+    numbered = numbered_copies(rows.join(plan, ["digest", "page_key"]), "digest", "page_key")
     name = lambda page, copy: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), F.col("digest"), F.lit(":"), copy.cast("string"))
     first = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("copy") == 1)
     captures = numbered.select(name(F.col("page_id"), F.col("copy")).alias("record_id"), "url", "digest",
