@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from syncledger.session import stored
 
 
+def _one_root(edges: DataFrame) -> bool:
+    return edges.groupBy("a").agg(F.count("*").alias("n")).filter("n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component, the smallest node it is connected to, for every node of ``links`` (a, b).
 
@@ -16,12 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain. Links of a node to itself are ignored.
     """
     edges = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    # In a finished star no node is both above and below another.
+    while not edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty() or not _one_root(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()

@@ -13,7 +13,11 @@ Texts whose signatures agree on a whole band meet in a bucket. Buckets can be as
 largest group of copies, so members are not paired with each other but with leaders. Pairs are
 verified on the exact shingle counts. Members that verified links do not yet join to the rest of
 their bucket go on to the next round with further leaders, until none are left. So every link
-within a bucket is found or implied by others, and the work follows the number of members.
+within a bucket is found or implied by others.
+
+Most comparisons that cannot succeed are left out, exactly: similar texts have similar numbers of shingles, and since one
+minus the similarity is a metric, two members whose distances to the first leader of their bucket differ by
+more than the distance allowed between neighbours cannot be neighbours.
 """
 
 from __future__ import annotations
@@ -25,16 +29,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncledger.llm.columns import one_of_each, packed, text_or_empty
+from syncledger.llm.columns import id_key, one_of_each, packed, text_or_empty
 from syncledger.llm.components import connected_components
 from syncledger.llm.text_arrays import mix64, shingle_hashes, slices, span_hashes, text_bytes, word_spans
 from syncledger.session import stored
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 36, 7  # a pair at 0.8 shares a band with probability 0.9998, one at 0.5 with 0.25
+BANDS, ROWS = 48, 8  # a pair at 0.8 shares a band with probability 0.9998, one at 0.4 with 0.03
 HASH_BITS = np.uint64(48)  # the rest of 64 bits numbers the texts of a slice
-LEADERS = 8  # in one bucket and round, after the first
+LEADERS = 64  # most in one bucket and round, after the first
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -88,18 +92,20 @@ def _list_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by the keys of its bands; a text without words has none."""
+    """Replace each text by its number of shingles and the keys of its bands; a text without words has none."""
     for batch in batches:
         for part in slices(batch, "text"):
             n = part.num_rows
-            times = bag_signatures(*shingle_counts(part.column("text")), n, BANDS * ROWS)
+            hashes, counts, text = shingle_counts(part.column("text"))
+            times = bag_signatures(hashes, counts, text, n, BANDS * ROWS)
             some = np.isfinite(times[:, 0])
             registers = times[some].view(np.uint64).reshape(-1, ROWS)
             keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), int(some.sum()))
             for i in range(ROWS):
                 keys = mix64(keys * np.uint64(31) + registers[:, i])
-            yield pa.RecordBatch.from_arrays([*part.drop_columns(["text"]).columns, _list_column(keys.view(np.int64), some * BANDS)],
-                                             [*part.drop_columns(["text"]).schema.names, "bands"])
+            rest, size = part.drop_columns(["text"]), np.bincount(text, counts, n).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(size), _list_column(keys.view(np.int64), some * BANDS)],
+                                             [*rest.schema.names, "size", "bands"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,15 +128,16 @@ def bag_similarity(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray)
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bags = [batch.column(c) for c in ("sa", "ca", "sb", "cb")]
-        near = [bag_similarity(*(x[i].values.to_numpy() for x in bags)) >= SIMILARITY for i in range(batch.num_rows)]
-        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        alike = [bag_similarity(*(x[i].values.to_numpy() for x in bags)) for i in range(batch.num_rows)]
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(alike, pa.float64())], ["a", "b", "similarity"])
 
 
-def verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose multisets overlap enough."""
+def compared(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the similarity of their multisets."""
     one = bags.select(F.col("node").alias("a"), F.col("shingles").alias("sa"), F.col("counts").alias("ca"))
     two = bags.select(F.col("node").alias("b"), F.col("shingles").alias("sb"), F.col("counts").alias("cb"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "ca", "sb", "cb").mapInArrow(_compared, "a long, b long")
+    joined = pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "ca", "sb", "cb")
+    return joined.mapInArrow(_compared, "a long, b long, similarity double")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -142,29 +149,34 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def group_similar(members: DataFrame, bags: DataFrame) -> DataFrame:
     """The groups (node, component) that verified links make of nodes sharing buckets.
 
-    ``members`` has bucket, node and meets, the number of others that the node meets in all its
-    buckets. The first round compares every member with the one that meets the most others, which is likely
-    to be the origin of the copies. Later rounds compare up to LEADERS members of a bucket, those
-    without a link first, with all members of other groups. Compared leaders leave the bucket.
+    ``members`` has bucket, node, its size in shingles and meets, the number of others that it meets in all its
+    buckets. The first round compares every member with the one that meets the most others, which
+    is likely to be the origin of the copies. Later rounds compare up to LEADERS members of a bucket,
+    those without a link first, with members of other groups. Compared leaders leave the bucket.
     """
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
-    members = stored(_unsettled(members.withColumns({"group": F.col("node"), "linked": F.lit(False)})), "near-members")
-    leaders = 1
+    start = {"group": F.col("node"), "linked": F.lit(False), "distance": F.lit(0.0)}
+    members = stored(_unsettled(members.withColumns(start)), "near-members")
+    leaders, slack = 1, 1 - SIMILARITY + 1e-9
     while not members.isEmpty():
         place = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
-        heads = members.groupBy("bucket", place.alias("place")).agg(
-            F.min(F.struct("linked", (-F.col("meets")).alias("m"), "node", "group")).alias("head")).select(
-            "bucket", F.col("head.node").alias("head"), F.col("head.group").alias("head_group"))
-        heads = stored(heads, "near-heads")
-        pairs = members.join(heads, "bucket").filter("group != head_group").select(
-            F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
-        links = stored(links.unionByName(verified(pairs, bags)), "near-links")
+        lead = F.struct("linked", (-F.col("meets")).alias("m"), "node", "group", "size", "distance")
+        heads = stored(members.groupBy("bucket", place.alias("place")).agg(F.min(lead).alias("head")).select("bucket", "head"), "near-heads")
+        possible = (F.col("group") != F.col("head.group")) & F.coalesce(F.abs(F.col("distance") - F.col("head.distance")) <= slack, F.lit(True)) & (
+            F.least("size", "head.size") >= SIMILARITY * F.greatest("size", "head.size"))
+        ends = [F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")]
+        found = stored(compared(members.join(heads, "bucket").filter(possible).select(*ends).distinct(), bags), "near-pairs")
+        links = links.unionByName(found.filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
         groups = connected_components(links)
-        left = members.join(heads.select("bucket", F.col("head").alias("node")), ["bucket", "node"], "left_anti")
+        left = members.join(heads.select("bucket", F.col("head.node").alias("node")), ["bucket", "node"], "left_anti")
+        if leaders == 1:
+            # The distance of members too unlike the leader in size to be compared stays unknown.
+            pivots = left.drop("distance").join(heads, "bucket").select("bucket", "node", "size", "meets", "group", "linked", *ends)
+            left = pivots.join(found, ["a", "b"], "left").withColumn("distance", 1 - F.col("similarity")).drop("a", "b", "similarity")
         left = left.drop("group", "linked").join(groups, "node", "left").select(
-            "bucket", "node", "meets", F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("linked"))
+            "bucket", "node", "size", "meets", "distance", F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("linked"))
         members, leaders = stored(_unsettled(left), "near-members"), LEADERS
     return groups
 
@@ -186,13 +198,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = _content(docs).select("doc_id", "content", F.monotonically_increasing_id().alias("node"), "text").mapInArrow(
-        _signed, f"doc_id {kind}, content binary, node long, bands array<long>")
+        _signed, f"doc_id {kind}, content binary, node long, size long, bands array<long>")
     signed = stored(signed, "near-signatures")
     # Exact copies have one signature, so one of them stands for all.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
     texts = stored(signed.groupBy("content").agg(first, F.count("*").alias("copies")).select(
         "content", "copies", F.col("first.doc_id").alias("doc_id"), F.col("first.node").alias("node")), "near-texts")
-    entries = signed.join(texts.select("node"), "node", "left_semi").select("node", F.explode("bands").alias("bucket"))
+    entries = signed.join(texts.select("node"), "node", "left_semi").select("node", "size", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = stored(entries.join(shared, "bucket"), "near-entries")
     meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
@@ -200,7 +212,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = _content(docs).join(wanted, "content").filter(F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     bags = stored(one_of_each(rows.select("node", "text"), "node").mapInArrow(
         _counted, "node long, shingles array<long>, counts array<int>"), "near-bags")
-    groups = group_similar(members.join(meets, "node").select("bucket", "node", "meets"), bags)
+    groups = group_similar(members.join(meets, "node").select("bucket", "node", "size", "meets"), bags)
     grouped = texts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = grouped.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first"), F.sum("copies").alias("class_size"))
@@ -212,6 +224,6 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near duplicates, the one with the smallest doc_id."""
-    stays = find_near_duplicates(docs).filter("stays").select(F.col("doc_id").alias("stay_id"), F.col("content").alias("stay_content")).distinct()
-    rows = _content(docs).join(stays, (F.col("content") == F.col("stay_content")) & F.col("doc_id").eqNullSafe(F.col("stay_id")))
-    return one_of_each(rows.select("row", "content", "doc_id"), "content", "doc_id").select("row.*")
+    stays = find_near_duplicates(docs).filter("stays").select("content", id_key("doc_id").alias("doc_key")).distinct()
+    rows = _content(docs).select("row", "content", id_key("doc_id").alias("doc_key")).join(stays, ["content", "doc_key"])
+    return one_of_each(rows, "content", "doc_key").select("row.*")
