@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncledger.llm.columns import packed
+from syncledger.llm.id_filter import probably_among
 from syncledger.llm.text_arrays import shingle_hashes, slices, span_hashes, text_bytes, word_spans
 from syncledger.session import stored
 
@@ -73,7 +74,8 @@ def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
     left together. Without target texts all weights are 0 and the draw is uniform; an empty table gives no rows.
     """
     texts = packed(docs).select(F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"))
-    wanted = count_ngrams(texts.join(target.select("doc_id").distinct(), "doc_id", "left_semi")) + 1.0
+    ids = target.select("doc_id").distinct()
+    wanted = count_ngrams(probably_among(texts, "doc_id", ids).join(ids, "doc_id", "left_semi")) + 1.0
     everything = count_ngrams(texts) + 1.0
     ratio = np.log(wanted / wanted.sum()) - np.log(everything / everything.sum())
     if wanted.max() == 1:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncledger.llm.columns import packed
+from syncledger.llm.id_filter import probably_among
 from syncledger.llm.text_arrays import mix64, slices
 from syncledger.session import stored
 
@@ -205,7 +206,7 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     """
     texts = packed(docs).select(F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"))
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).filter(learn_from)
-    labelled = stored(texts.filter(learn_from).join(known, "doc_id"), "toxicity-training")
+    labelled = stored(probably_among(texts.filter(learn_from), "doc_id", known).join(known, "doc_id"), "toxicity-training")
     calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     classes = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if classes[1] in (0, classes[0]):
