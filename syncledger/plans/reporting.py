@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from syncledger.operators import closure as closure_ops
-from syncledger.operators import lookup, reports
-from syncledger.sources.state import read_closure_requests, read_state
+from syncledger.operators import history, lookup, reports
+from syncledger.sources.state import read_closure_requests, read_raw, read_state
 
 
 def filter_syncs(spark: SparkSession, data_dir: str, statuses=None, layer_ids=None,
@@ -99,3 +99,25 @@ def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Durations of completed runs per layer and geometry."""
     return reports.sync_duration_stats(read_state(spark, data_dir).sync_runs)
+
+
+def rerun_family_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run in the order of its family, with the wait since the failure before it."""
+    return history.rerun_family_timeline(read_state(spark, data_dir).sync_runs, read_raw(spark, data_dir, "sync_status_log"))
+
+
+def run_states_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs of each geometry were in each state at the end of every day."""
+    return history.run_states_by_day(read_state(spark, data_dir).sync_runs, read_raw(spark, data_dir, "sync_status_log"))
+
+
+def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last completed write of every feature of every layer."""
+    state = read_state(spark, data_dir)
+    return history.current_features(state.sync_runs, state.sync_files, state.sync_entities)
+
+
+def rerun_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has become of the entities that failed runs left unfinished."""
+    state = read_state(spark, data_dir)
+    return history.rerun_recovery(state.sync_runs, state.entity_history, state.sync_entities)

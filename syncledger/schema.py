@@ -35,6 +35,7 @@ ENTITY_HISTORY = _struct(
     ("status", S), ("action", S), ("fail_reason", S),
 )
 CLOSURE_REQUESTS = _struct(("kind", S), ("id", S), ("ts", TS))
+SYNC_STATUS_LOG = _struct(("sync_id", S), ("status", S), ("changed_at", TS))
 API_REQUESTS = _struct(
     ("request_id", S), ("seq", L), ("received_at", TS), ("method", S), ("path", S), ("body", S),
 )
@@ -50,6 +51,7 @@ SCHEMAS = {
     "entity_history": ENTITY_HISTORY,
     "closure_requests": CLOSURE_REQUESTS,
     "api_requests": API_REQUESTS,
+    "sync_status_log": SYNC_STATUS_LOG,
 }
 
 # uuid-valued columns: compared case-insensitively, so they are trimmed and lower-cased on read.
