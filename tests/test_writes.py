@@ -100,3 +100,36 @@ def test_registrations_in_seq_order(spark, workdir):
                                                "geometryType": "point", "baseSyncId": uid(2, 9)})])
     got = {r.request_id: r.outcome for r in writes.register_syncs(spark, root, out_dir=f"{workdir}/o").collect()}
     assert got == {"req-1": "FullSyncAlreadyExists", "req-2": "created", "req-3": "created", "req-4": "SyncNotFound"}
+
+
+def test_a_rerun_that_only_closes_its_base_leaves_its_id_free(spark, workdir):
+    other = uid(1, 2)
+    rerun = {"rerunId": R1, "startDate": "2024-05-02T00:00:00Z"}
+    root = write_state(
+        spark, f"{workdir}/s", sync_runs=[run(S, "failed", total=1), run(other, "failed", total=9)],
+        sync_files=[file(F1, S, "completed", total=1), file(F2, S, total=3), file(uid(3, 3), other), file(uid(3, 4), other)],
+        sync_entities=[entity(ent(1), F1, "completed"), entity(ent(2), uid(3, 3), "failed")],
+        # Completed history of a file that pruning deletes must not keep the entity out of the archive.
+        entity_history=[(other, None, ent(2), uid(3, 4), None, "completed", "create", None)],
+        api_requests=[api(1, "POST", f"/sync/{S}/rerun", rerun), api(2, "POST", f"/sync/{other}/rerun", rerun),
+                      api(3, "POST", f"/sync/{other}/rerun", rerun)])
+    out = f"{workdir}/o"
+    got = {r.request_id: r.outcome for r in writes.rerun_syncs(spark, root, now=NOW, out_dir=out).collect()}
+    assert got == {"req-1": "closed", "req-2": "created", "req-3": "RerunAlreadyExists"}
+    assert [(r.entity_id, r.file_id, r.status) for r in read_table(spark, out, "entity_history").collect()] == [(ent(2), uid(3, 3), "failed")]
+
+
+def test_empty_bulk_bodies_and_ids_from_the_path(spark, workdir):
+    root = write_state(
+        spark, f"{workdir}/s", sync_runs=[run(S, total=1)], sync_files=[file(F1, S, total=2)],
+        sync_entities=[entity(ent(1), F1), entity(ent(2), F1)],
+        api_requests=[api(1, "POST", f"/sync/{S}/file/_bulk", []), api(2, "POST", f"/file/{F1}/entity/_bulk", []),
+                      api(3, "POST", f"/file/{F1}/entity/_bulk", []), api(4, "PATCH", "/entity/_bulk", []),
+                      api(5, "PATCH", f"/file/{F1}/entity/{ent(1)}", {"entityId": ent(2), "status": "completed"})])
+    assert [tuple(r) for r in writes.register_files_bulk(spark, root, out_dir=f"{workdir}/a").collect()] == [("req-1", S, "created", 0)]
+    rows = writes.register_entities_bulk(spark, root, out_dir=f"{workdir}/b").collect()
+    assert sorted((r.request_id, r.outcome, r.created) for r in rows) == [("req-2", "created", []), ("req-3", "created", [])]
+    assert read_table(spark, f"{workdir}/b", "sync_entities").count() == 2
+    assert [tuple(r) for r in writes.patch_entities_bulk(spark, root, out_dir=f"{workdir}/c").collect()] == [("req-4", "patched", 0)]
+    writes.patch_entities(spark, root, out_dir=f"{workdir}/d").collect()
+    assert {r.entity_id: r.status for r in read_table(spark, f"{workdir}/d", "sync_entities").collect()} == {ent(1): "completed", ent(2): "inprogress"}
