@@ -3,11 +3,12 @@
 Each rule compares one signal of a text, a share between 0 and 1, with a cutoff. Cutoffs are not
 set by hand: labelled documents are held out, and for every stratum and rule only those cutoffs
 are eligible whose false rejections among the good held-out documents are few enough that an
-exact binomial test excludes a true rate above the allowed risk. The tests share the error
-probability over all strata, rules and candidate cutoffs (Bonferroni), so all guarantees hold
-together. Of the eligible cutoffs the one that removes the most bad documents for the good ones
-it costs is taken, the loosest on ties. A stratum with too few labels to prove anything gets no
-cutoff and keeps its documents.
+exact binomial test excludes a true rate above the allowed risk. Cutoffs are tested from loose to
+strict up to the first that fails, so only strata and rules share the error probability
+(Bonferroni) and all guarantees hold together. Of the eligible cutoffs the one that removes the
+most bad documents for the good ones it costs is taken, the loosest on ties. A stratum with too
+few labels to prove anything gets the cutoffs proven on all strata pooled, whose guarantee is on
+the good documents of all strata together. If these are too few as well, it keeps its documents.
 
 Everything runs as DataFrame expressions: per document with array functions, then over counts per
 stratum, rule and cutoff, whose number does not depend on the number of documents.
@@ -137,7 +138,8 @@ def certified_cutoffs(labelled: DataFrame, risk: float = 0.01, error: float = 0.
               .withColumn("candidate", ~F.col("candidate"))
               .withColumns({"lost": F.sum("good").over(above), "caught": F.sum("bad").over(above)})
               .filter(~F.col("candidate")))
-    tests = F.count("*").over(Window.partitionBy())
+    # A stricter cutoff never loses fewer, so those that pass are the ones before the first failure.
+    tests = F.count("*").over(Window.partitionBy()) / STEPS
     eligible = ranked.withColumn("tests", tests).filter(
         binomial_cdf(F.col("lost"), F.col("n_good"), each_risk) <= error / F.col("tests"))
     gain = F.col("caught") / F.greatest("n_bad", F.lit(1)) - F.col("lost") / F.greatest("n_good", F.lit(1))
@@ -159,15 +161,20 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float =
     slim = measured.select(F.col("row.doc_id").alias("doc_id"), F.col(f"row.{stratum}").alias("stratum"),
                            base_failed(F.col("measures")).alias("failed"), signals(F.col("measures")).alias("s"))
     # The rules judge what passes the base rules, so only such documents are held out.
-    held_out = slim.filter("not failed").join(
-        labels.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id").select("stratum", "good", "s.*")
-    cutoffs = stored(certified_cutoffs(held_out, risk, error), "quality-cutoffs")
+    held_out = stored(slim.filter("not failed").join(
+        labels.filter("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id")
+        .select("stratum", "good", "s.*"), "quality-held-out")
+    # All strata pooled take as much of the error probability as each stratum.
+    share = error / (held_out.select("stratum").distinct().count() + 1)
+    cutoffs = stored(certified_cutoffs(held_out, risk, error - share), "quality-cutoffs")
+    pooled = {c.rule: c.cutoff for c in certified_cutoffs(held_out.withColumn("stratum", F.lit("")), risk, share).collect()}
     by_stratum = cutoffs.groupBy(F.col("stratum").alias("cut_stratum")).agg(
-        *[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in RULES])
+        F.lit(True).alias("proven"), *[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in RULES])
     s = signals(F.col("measures"))
     rejected = F.lit(False)
     for r in RULES:
-        rejected = rejected | F.coalesce(F.ceil(s[r] * STEPS) > F.round(F.col(f"max_{r}") * STEPS), F.lit(False))
+        cutoff = F.when(F.col("proven"), F.col(f"max_{r}")).otherwise(F.lit(pooled.get(r)).cast("double"))
+        rejected = rejected | F.coalesce(F.ceil(s[r] * STEPS) > F.round(cutoff * STEPS), F.lit(False))
     failed = base_failed(F.col("measures"))
     return (measured.join(by_stratum, F.col(f"row.{stratum}").eqNullSafe(F.col("cut_stratum")), "left")
             .select("row", "measures", failed.alias("base_failed"), (~failed & ~rejected).alias("kept")))

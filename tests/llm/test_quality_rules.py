@@ -47,6 +47,19 @@ def test_cutoffs_keep_their_promise_and_need_proof(spark):
     assert 0.01 < symbols.cutoff < 0.5 and symbols.false_rejections == 10 and symbols.n_good == 20_000
 
 
+def test_few_labels_suffice_and_small_languages_share_theirs(spark):
+    # Made-up junk: one word in three is a symbol. Of the languages only "aa" has labels enough of its own.
+    junk = " ".join(f"{w} #" if i % 3 else w for i, w in enumerate(sentence(9, 60).split()))
+    langs = ["aa"] * 1900 + ["bb"] * 300
+    rows = [(i, sentence(i, 60), lang, "s") for i, lang in enumerate(langs)]
+    rows += [(5000 + i, junk, lang, "s") for i, lang in enumerate(["aa", "bb"] * 20 + ["cc", None])]
+    labels = [(i, int(i < 5000)) for i, *_ in rows if i < 5040]
+    judged = rules.judge(documents(spark, rows), spark.createDataFrame(labels, LABELS)).select("row.doc_id", "base_failed", "kept").collect()
+    assert len(judged) == len(rows) and not any(r.base_failed for r in judged if r.doc_id >= 5000)
+    assert not any(r.kept for r in judged if r.doc_id >= 5000)
+    assert all(r.kept or r.base_failed for r in judged if r.doc_id < 5000)
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, ODD + [(20, sentence(3, 60)), (21, sentence(4, 49))])
     judged = rules.judge(docs, spark.createDataFrame([], LABELS))
