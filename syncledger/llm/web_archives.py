@@ -3,7 +3,8 @@
 Archives are written and read by Spark's own text files, cut at the blank line that ends every
 record, so they can lie in any store that Spark reaches, and no task holds more than its current
 record. They are compressed with gzip, which Spark reads as one stream per file; records
-thus arrive in order. A block that holds blank lines itself is joined again by its Content-Length.
+thus arrive in order. A block that holds blank lines itself is joined again by its Content-Length,
+which also tells whether a line end before the blank line belongs to it.
 """
 
 from __future__ import annotations
@@ -118,7 +119,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
 def parse_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
     """Records from (file, bytes between blank lines) in order of the files, as RECORD_FIELDS."""
-    for file, head in pieces:
+    rest = None
+    while piece := rest or next(pieces, None):
+        (file, head), rest = piece, None
         if not head.startswith(b"WARC/"):
             raise ValueError(f"{file}: a record does not begin where the last one ends")
         fields = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ":" in line)}
@@ -127,6 +130,11 @@ def parse_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
             of, part = next(pieces, (None, b""))
             if of != file:
                 raise ValueError(f"{file}: the last record is cut off")
+            if parts and size == length - 2 and part.startswith(b"\r\n"):
+                # The block ends in a line end, so the cut came two bytes early and the next piece begins with the other two.
+                parts[-1] += b"\r\n"
+                size, rest = length, (file, part[2:]) if len(part) > 2 else None
+                break
             parts.append(part)
             size += len(part) + len(END)
         if size != length:

@@ -27,6 +27,20 @@ def test_archives_give_back_every_page(spark):
     assert sizes["8"] == sizes["4"] == len(html[4].encode()) and sizes["1"] == 8 and sizes[""] == 0
 
 
+def test_blocks_may_end_in_line_ends(spark):
+    blocks = [b"a\r\n", b"\r\n", b"", b"b\r\n\r\n", b"\r\n" * 3, b"c\r", b"d\n", b"\r\n\r", b"e", b"f\r\n"]
+    for some in (blocks, blocks[:-1]):
+        data = b"".join(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in some)
+        pieces = data.split(warc.END)
+        assert [r[-1] for r in warc.parse_records(("f", p) for p in (pieces if pieces[-1] else pieces[:-1]))] == some
+    # The first segment of this page ends with the line end of a chunk.
+    html = {1: "a" * 65_385, 2: "b\r\n" * 50_000}
+    folder = new_work_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([(i, "u", t, "z", 9) for i, t in html.items()], PAGES), folder)
+    assert any(bytes(r.block).endswith(b"\r\n") for r in warc.read_records(spark, folder).filter("segment_number = 1").collect())
+    assert sorted(bytes(r.payload).decode() for r in warc.read_captures(spark, folder).collect()) == sorted(html.values())
+
+
 def test_no_pages_and_missing_segments(spark):
     folder = new_work_dir(spark, "test-archives")
     warc.write_archives(spark.createDataFrame([], PAGES), folder)
