@@ -40,7 +40,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Of entries for one pattern at the same time, a block beats an allow and that a removal.
     Actions are block, allow and remove; removals only end what was in force.
     """
-    clean = entries.select(F.lower(F.rtrim("pattern", F.lit("/"))).alias("pattern"), "action", F.col("listed_at").alias("since")).dropna()
+    # Hosts are the same in any case, paths are not.
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.rtrim(F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1)), F.lit("/"))
+    clean = entries.select(pattern.alias("pattern"), "action", F.col("listed_at").alias("since")).dropna()
     rank = F.when(F.col("action") == "block", 2).when(F.col("action") == "allow", 1).otherwise(0)
     one = clean.groupBy("pattern", "since").agg(F.max_by("action", rank).alias("action"))
     following = F.lead("since").over(Window.partitionBy("pattern").orderBy("since"))

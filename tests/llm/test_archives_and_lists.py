@@ -80,3 +80,11 @@ def test_captures_meet_the_entries_of_their_time(spark):
     rows = judged.collect()
     assert len(rows) == len(captures)
     assert all(r.blocked == blocked(r.row.url, r.row.fetched_at) for r in rows)
+
+
+def test_paths_of_entries_keep_their_case(spark):
+    start = datetime(2024, 1, 1)
+    urls = {"http://Bad.example/Private/x": True, "http://bad.example/private/x": False, "http://bad.example/": False, "http://all.example/A": True}
+    entries = spark.createDataFrame([("BAD.example/Private/", "block", start), ("All.Example", "block", start)], "pattern string, action string, listed_at timestamp_ntz")
+    captures = spark.createDataFrame([(u, start) for u in urls], "url string, fetched_at timestamp_ntz")
+    assert {r.row.url: r.blocked for r in url_lists.judge_captures(captures, entries).collect()} == urls
