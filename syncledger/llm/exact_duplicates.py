@@ -7,16 +7,19 @@ on the executors' disks with its snapshots in the checkpoint folder, so it is bo
 survives lost executors, and a later run over new documents continues from it.
 
 A digest that was seen before is a hit, and hits are not trusted: the texts behind them are read
-again and compared byte by byte with the text that stays.
+again and compared byte by byte with the text that stays. An index that lasts across runs also
+keeps one text per digest, so that later copies can be compared with it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncledger.llm.columns import id_key, one_of_each, packed, text_or_empty, without_white_space
-from syncledger.session import new_work_dir, stored
+from syncledger.session import new_work_dir, stored, utc_now
 
 # Many small state partitions would each reserve megabytes of disk in advance and upload whole
 # snapshots; without that they take what their rows need.
@@ -88,14 +91,26 @@ def _fingerprinted(docs: DataFrame) -> DataFrame:
                                F.length(text_or_empty(text)).cast("long").alias("n_chars"))
 
 
-def check_bytes(docs: DataFrame, groups: DataFrame) -> None:
-    """Compare every text of a group with the text that stays; raise if a digest is shared by chance."""
+def keep_texts(docs: DataFrame, folder: str) -> DataFrame:
+    """digest and kept_text, one text for every digest in ``folder``, after adding those that are new in ``docs``."""
+    texts = _fingerprinted(docs).select("digest", without_white_space(text_or_empty("row.text")).alias("kept_text"))
+    texts.limit(0).write.mode("append").parquet(folder)
+    known = docs.sparkSession.read.schema(texts.schema).parquet(folder)
+    texts.join(known, "digest", "left_anti").dropDuplicates(["digest"]).write.mode("append").parquet(folder)
+    return docs.sparkSession.read.schema(texts.schema).parquet(folder)
+
+
+def check_bytes(docs: DataFrame, groups: DataFrame, texts: DataFrame | None = None) -> None:
+    """Compare every text of a group with the text that stays; raise if a digest is shared by chance.
+
+    ``texts`` are those kept of all runs, for groups whose text that stays may not be in ``docs``.
+    """
     rows = _fingerprinted(docs).select("digest", "n_chars", F.col("row.doc_id").alias("doc_id"),
                                        text_or_empty("row.text").alias("text"))
     hits = stored(rows.join(groups.filter("group_size > 1"), "digest"), "duplicate-hits")
     stays = hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars")))
     stays = stays.select("digest", without_white_space(F.col("text")).alias("kept_text"))
-    differing = hits.join(stays, "digest").filter(without_white_space(F.col("text")) != F.col("kept_text"))
+    differing = hits.join(stays if texts is None else texts, "digest").filter(without_white_space(F.col("text")) != F.col("kept_text"))
     if not differing.isEmpty():
         raise ValueError("different texts share a SHA-256 digest")
 
@@ -106,16 +121,20 @@ def find_duplicates(docs: DataFrame, folder: str | None = None) -> tuple[DataFra
     Texts are equal when they agree after deleting ASCII white space; NULL counts as empty. Of
     equal texts the row with the most code points stays, then the smallest doc_id; a NULL doc_id
     comes last. Of rows that repeat both doc_id and length one stays. An empty table gives no rows.
-    ``folder`` holds the state of the index, a new one under the checkpoint folder by default.
+    ``folder`` holds the state of the index, a new one under the checkpoint folder by default. With
+    the folder of earlier runs, their documents count as well, and of repeated rows the earliest stays.
     """
     spark = docs.sparkSession
+    # Locators of earlier runs differ and sort first.
+    run = f"{utc_now():%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}:"
     prints = stored(_fingerprinted(docs).select(
         "digest", "n_chars", F.col("row.doc_id").alias("doc_id"),
-        F.monotonically_increasing_id().alias("locator")), "fingerprints")
+        F.concat(F.lit(run), F.monotonically_increasing_id().cast("string")).alias("locator")), "fingerprints")
+    texts = keep_texts(docs, f"{folder.rstrip('/')}/texts") if folder else None
     index = DuplicateIndex(spark, folder or new_work_dir(spark, "duplicates"))
     index.add(prints)
     groups = stored(index.groups(), "duplicate-groups") if not prints.isEmpty() else _no_groups(prints)
-    check_bytes(docs, groups)
+    check_bytes(docs, groups, texts)
     decided = prints.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", (F.col("locator") == F.col("keep_locator")).alias("kept"),
         F.col("digest").alias("text_sha256"))

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from syncledger.llm import exact_duplicates as exact
 from syncledger.llm import near_duplicates as near
@@ -44,6 +46,17 @@ def test_exact_index_goes_on_from_its_state(spark):
     assert groups == {"a": (2, 7), "b": (1, 6)}
 
 
+def test_later_runs_know_the_texts_of_earlier_ones(spark, monkeypatch):
+    folder = new_work_dir(spark, "test-index")
+    kept = lambda rows: sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact.find_duplicates(documents(spark, rows), folder)[0].collect())
+    assert kept([(1, "one two")]) == [(1, 1, 1, True)]
+    assert kept([(2, "one two")]) == [(2, 1, 2, False)]
+    assert kept([(1, "one two")]) == [(1, 1, 3, False)]
+    monkeypatch.setattr(exact, "digest", lambda text: F.sha2(F.lit("one" + "two"), 256))
+    with pytest.raises(ValueError, match="share a SHA-256 digest"):
+        kept([(3, "another")])
+
+
 def edited(text, *at):
     words = text.split()
     for i in at:
