@@ -6,8 +6,8 @@ class has not seen is left to a backoff shared by both, a Kneser-Ney model of al
 together. For a rare expression both models then agree, and it says nothing either way.
 
 All labelled training texts are counted, as a Spark aggregation over distinct words. Scoring needs
-the log-likelihood ratio per sequence only, kept in a hash table of fixed size that every task holds;
-where two sequences meet in a slot, the one that says more stays. A text's score follows
+the log-likelihood ratio per sequence only. Every task holds the ratios of all sequences; if there are
+too many for that, the words of the texts are joined with them instead. A text's score follows
 from the ratio per word over the whole text and over its few worst words, through a logistic
 curve fitted on training texts that the models have not counted.
 """
@@ -31,7 +31,7 @@ from syncledger.session import stored
 ORDER = 5
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0  # what one or two texts of a class hold is no trait of the class
-SLOT_BITS = 22
+HELD_SEQUENCES = 8 << 20  # most that every task holds, at 12 bytes each
 WORST = 3  # words
 CALIBRATION_ROWS = 40_000  # most training texts that the logistic curve is fitted on
 START, STOP = "\x02", "\x03"
@@ -47,10 +47,6 @@ def sequence_keys(points: np.ndarray) -> np.ndarray:
     return key
 
 
-def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64), (keys & np.uint64(0x7FFF)).astype(np.int16)
-
-
 def count_words(labelled: DataFrame) -> DataFrame:
     """word, ordinary, toxic: how many texts of either class hold each word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,15 +83,19 @@ def shared_model(sequences: DataFrame) -> DataFrame:
     return p
 
 
+def letter_sequences() -> Column:
+    """A row for each letter of the column word and for its end, with the letters before it."""
+    padded = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(STOP))
+    return F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(ORDER))))
+
+
 def log_ratios(words: DataFrame) -> DataFrame:
-    """sequence, ratio and weight: how much more likely its last letter is in toxic texts, as a logarithm.
+    """sequence and ratio: how much more likely its last letter is in toxic texts, as a logarithm.
 
     A sequence of five letters has the ratio of the two models. One of four is a history, with the ratio
     for letters that neither class has seen after it; there the shared backoff cancels out.
     """
-    padded = F.concat(F.lit(START * (ORDER - 1)), "word", F.lit(STOP))
-    letters = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substr(padded, i, F.lit(ORDER))))
-    sequences = stored(words.select(letters.alias("sequence"), "ordinary", "toxic").groupBy("sequence").agg(
+    sequences = stored(words.select(letter_sequences().alias("sequence"), "ordinary", "toxic").groupBy("sequence").agg(
         F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "letter-sequences")
     rows = sequences.withColumn("history", F.expr(f"left(sequence, {ORDER - 1})"))
     classes = ("ordinary", "toxic")
@@ -105,37 +105,37 @@ def log_ratios(words: DataFrame) -> DataFrame:
     seen = lambda c: F.greatest(F.col(c) - CLASS_DISCOUNT, F.lit(0.0)) / F.greatest(f"{c}_of", F.lit(1)) + spared(c) * F.col("p")
     backoff = shared_model(sequences.withColumn("n", F.col("ordinary") + F.col("toxic")))
     full = rows.join(history, "history").join(backoff, "sequence").select(
-        "sequence", F.log(seen("toxic") / seen("ordinary")).alias("ratio"), (F.col("ordinary") + F.col("toxic")).alias("weight"))
-    return full.unionByName(history.select(F.col("history").alias("sequence"), F.log(spared("toxic") / spared("ordinary")).alias("ratio"),
-                                           (F.col("ordinary_of") + F.col("toxic_of")).alias("weight")))
+        "sequence", F.log(seen("toxic") / seen("ordinary")).alias("ratio"))
+    return full.unionByName(history.select(F.col("history").alias("sequence"), F.log(spared("toxic") / spared("ordinary")).alias("ratio")))
 
 
 class RatioTable:
-    """Log-likelihood ratios of letter sequences in 2^22 slots, each with a tag of its sequence."""
+    """Log-likelihood ratios of letter sequences, found by the 64-bit keys of the sequences."""
 
-    def __init__(self, slots: np.ndarray, tags: np.ndarray, ratios: np.ndarray):
-        self.tag = np.full(1 << SLOT_BITS, -1, np.int16)
-        self.ratio = np.zeros(1 << SLOT_BITS, np.float32)
-        self.tag[slots], self.ratio[slots] = tags, ratios
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.ratios = keys[order], ratios[order]
 
     @classmethod
     def of(cls, ratios: DataFrame) -> "RatioTable":
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                slot, tag = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int16)
+                keys = np.zeros(batch.num_rows, np.uint64)
                 texts = batch.column("sequence").to_pylist()
                 for size in (ORDER - 1, ORDER):
                     at = [i for i, t in enumerate(texts) if len(t) == size]
                     points = np.frombuffer("".join(texts[i] for i in at).encode("utf-32-le"), np.uint32).reshape(-1, size)
-                    slot[at], tag[at] = _places(sequence_keys(points))
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(tag), batch.column("ratio"), batch.column("weight")],
-                                                 ["slot", "tag", "ratio", "weight"])
+                    keys[at] = sequence_keys(points)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("ratio")], ["key", "ratio"])
+
+        table = ratios.select("sequence", F.col("ratio").cast("float")).mapInArrow(run, "key long, ratio float").toArrow()
+        return cls(table.column("key").to_numpy().view(np.uint64), table.column("ratio").to_numpy())
 
-        placed = ratios.mapInArrow(run, "slot long, tag short, ratio double, weight long")
-        says = F.abs("ratio") * F.col("weight")
-        table = placed.groupBy("slot").agg(F.max(F.struct(says.alias("says"), "tag", "ratio")).alias("best")).select(
-            F.col("slot").cast("int"), "best.tag", F.col("best.ratio").cast("float").alias("ratio")).toArrow()
-        return cls(*(table.column(c).to_numpy() for c in ("slot", "tag", "ratio")))
+    def find(self, keys: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        if not len(self.keys):
+            return np.broadcast_to(otherwise, len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ratios[at], otherwise)
 
     def words(self, words: list[str]) -> np.ndarray:
         """The summed ratio of each word's letters."""
@@ -144,10 +144,8 @@ class RatioTable:
         word = np.repeat(np.arange(len(words)), lengths)
         at = np.arange(len(word)) + word * (ORDER - 1)
         grams = points[at[:, None] + np.arange(ORDER)]
-        slot, tag = _places(sequence_keys(grams))
-        back, back_tag = _places(sequence_keys(grams[:, :-1]))
-        unseen = np.where(self.tag[back] == back_tag, self.ratio[back], 0)
-        return np.bincount(word, np.where(self.tag[slot] == tag, self.ratio[slot], unseen), len(words))
+        unseen = self.find(sequence_keys(grams[:, :-1]), 0.0)
+        return np.bincount(word, self.find(sequence_keys(grams), unseen), len(words))
 
 
 def text_features(words: list[list[str]], ratio_of: dict[str, float]) -> np.ndarray:
@@ -183,6 +181,31 @@ def measure(docs: DataFrame, table: RatioTable) -> DataFrame:
     return docs.mapInArrow(run, f"{kept}, whole double, worst double")
 
 
+def measure_by_join(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The same as ``measure``, for any number of ratios: joined with the distinct words, and these with the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                counts = [Counter(WORD.findall((t or "").lower())) or {None: 0} for t in part.column("text").to_pylist()]
+                rows = part.drop_columns(["text"]).take(pa.array(np.repeat(np.arange(len(counts)), [len(c) for c in counts])))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array([w for c in counts for w in c], pa.string()), pa.array([n for c in counts for n in c.values()], pa.int64())],
+                    [*rows.schema.names, "word", "n"])
+
+    others = [f for f in docs.schema if f.name != "text"]
+    kept = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in others)
+    held = stored(docs.withColumn("text_row", F.monotonically_increasing_id()).mapInArrow(run, f"{kept}text_row long, word string, n long"), "toxicity-text-words")
+    letters = held.select("word").dropna().distinct().select("word", letter_sequences().alias("sequence")).withColumn("history", F.expr(f"left(sequence, {ORDER - 1})"))
+    unseen = ratios.select(F.col("sequence").alias("history"), F.col("ratio").alias("unseen"))
+    words = letters.join(ratios, "sequence", "left").join(unseen, "history", "left").groupBy("word").agg(
+        F.sum(F.coalesce("ratio", "unseen", F.lit(0.0))).alias("ratio"))
+    highest = F.sort_array(F.flatten(F.collect_list(F.array_repeat("ratio", F.least("n", F.lit(WORST)).cast("int")))), asc=False)
+    return held.join(words, "word", "left").groupBy("text_row").agg(
+        *[F.any_value(f.name).alias(f.name) for f in others],
+        F.coalesce(F.try_divide(F.sum(F.col("n") * F.col("ratio")), F.sum("n")), F.lit(0.0)).alias("whole"),
+        (F.aggregate(F.slice(highest, 1, WORST), F.lit(0.0).cast("double"), lambda a, b: a + b) / WORST).alias("worst")).drop("text_row")
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Weights, the last one constant, of a logistic curve fitted by Newton steps."""
     x, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
@@ -211,7 +234,9 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     classes = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if classes[1] in (0, classes[0]):
         return texts.select("doc_id", F.lit(float(classes[1] > 0)).alias("score"))
-    table = RatioTable.of(log_ratios(stored(count_words(labelled.filter(~calibrating)), "toxicity-words")))
-    sample = measure(labelled.filter(calibrating).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS), table).toPandas()
+    ratios = stored(log_ratios(stored(count_words(labelled.filter(~calibrating)), "toxicity-words")), "toxicity-ratios")
+    few = ratios.count() <= HELD_SEQUENCES
+    features, table = (measure, RatioTable.of(ratios)) if few else (measure_by_join, ratios)
+    sample = features(labelled.filter(calibrating).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS), table).toPandas()
     w = fit_logistic(sample[["whole", "worst"]].to_numpy(), sample["toxic"].to_numpy(np.float64)).tolist()
-    return measure(texts, table).select("doc_id", (1 / (1 + F.exp(-(w[0] * F.col("whole") + w[1] * F.col("worst") + w[2])))).alias("score"))
+    return features(texts, table).select("doc_id", (1 / (1 + F.exp(-(w[0] * F.col("whole") + w[1] * F.col("worst") + w[2])))).alias("score"))

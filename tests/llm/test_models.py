@@ -28,6 +28,17 @@ def test_toxic_forms_are_told_apart_on_held_out_texts(spark):
     assert {s.score for s in toxicity.score(docs, spark.createDataFrame([], LABELS), F.lit(True)).collect()} == {0.0}
 
 
+def test_every_letter_sequence_counts(spark):
+    letters = [chr(c) for c in (*range(0x4E00, 0x9FA5), *range(0xAC00, 0xD7A3))]
+    ratios = spark.createDataFrame([(toxicity.START * 4 + c, 1.0) for c in letters] + [(toxicity.START * 3 + "a", 0.5)], "sequence string, ratio double")
+    table = toxicity.RatioTable.of(ratios)
+    assert (table.words(letters) == 1).all()
+    docs = documents(spark, ODD + [(20, f"{letters[0]} {letters[1]} b a a a, {letters[0]}"), (21, "ab")]).select("doc_id", "text")
+    held, joined = (sorted(((r.doc_id or 0, r.whole, r.worst) for r in m.collect())) for m in (toxicity.measure(docs, table), toxicity.measure_by_join(docs, ratios)))
+    assert len(held) == docs.count() and np.allclose(held, joined)
+    assert np.allclose(held[-2:], [(20, 4.5 / 7, 1), (21, 0.5, 0.5 / 3)])
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     # Two made-up languages that differ in their syllables.
     rows = [(i, sentence(i, 30) if i % 2 else sentence(i, 30).translate(str.maketrans("bdk", "ščř")), ["zz", "aa"][i % 2]) for i in range(10, 310)]
