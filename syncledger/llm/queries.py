@@ -12,6 +12,7 @@ from syncledger.llm import (
     piece_tokens,
     quality_resampling,
     quality_rules,
+    ranked_search,
     source_mixing,
     toxicity,
     web_archives,
@@ -82,3 +83,8 @@ def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").filter("quality is not null")
     share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
     return quality_resampling.resample(_table(spark, data_dir, "documents"), labels.filter("quality = 1"), share)
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
