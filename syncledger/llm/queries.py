@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from syncledger.llm import (
     exact_duplicates,
     language_id,
+    main_text,
     near_duplicates,
     piece_tokens,
     quality_resampling,
@@ -88,3 +89,8 @@ def resample_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that rank highest for each benchmark item."""
     return ranked_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return main_text.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
