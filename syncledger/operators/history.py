@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncledger.functions.ids import norm_uuid
+from syncledger.functions.timefn import ntz_micros, utc_ntz
 from syncledger.schema import FINISHED_ENTITY_STATUSES
-
-
-def _seconds(later, earlier):
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+from syncledger.session import cut
 
 
 def rerun_family_timeline(runs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def rerun_family_timeline(runs: DataFrame, changes: DataFrame) -> DataFrame:
     failed = (changes.filter("status = 'failed'").groupBy(norm_uuid("sync_id").alias("id"))
               .agg(F.max("changed_at").alias("failed_at")))
     family = Window.partitionBy("base_id").orderBy("run_number", "start_date", "id")
-    wait = _seconds(F.to_timestamp("start_date"), F.lag("failed_at").over(family))
+    wait = (ntz_micros(F.col("start_date")) - F.unix_micros(F.lag("failed_at").over(family))) / F.lit(1_000_000.0)
     return (runs.distinct().withColumn("base_id", F.coalesce("base_sync_id", "id")).join(failed, "id", "left")
             .withColumn("wait_seconds", wait)
             .select("base_id", "id", "run_number", "status", "start_date", "end_date", "failed_at", "wait_seconds"))
@@ -40,7 +40,7 @@ def run_states_by_day(runs: DataFrame, changes: DataFrame) -> DataFrame:
     and takes one from it on the day of the next; running sums over the days give the counts.
     """
     geometry = runs.select("id", "geometry_type").distinct()
-    known = changes.select(norm_uuid("sync_id").alias("id"), "status", "changed_at", F.to_date("changed_at").alias("day")).join(geometry, "id")
+    known = changes.select(norm_uuid("sync_id").alias("id"), "status", "changed_at", utc_ntz(F.col("changed_at")).cast("date").alias("day")).join(geometry, "id")
     rank = F.when(F.col("status") == "completed", 2).when(F.col("status") == "failed", 1).otherwise(0)
     last = known.groupBy("id", "geometry_type", "day").agg(
         F.max_by("status", F.struct("changed_at", rank)).alias("status"), F.max((F.col("status") == "failed").cast("long")).alias("new"))
@@ -81,7 +81,7 @@ def current_features(runs: DataFrame, files: DataFrame, entities: DataFrame) ->
         runs.select(F.col("id").alias("sync_id"), "layer_id", "geometry_type", "dump_date", F.col("start_date").alias("run_start")).distinct(), "sync_id")
     writes = entities.filter("status = 'completed'").join(home, "file_id")
     # The smallest file id wins ties, so the maximum is taken first and the file id as a minimum within it.
-    newest = F.struct(*[F.struct(F.col(c).isNull().cast("int").alias("none"), (-F.unix_micros(F.to_timestamp(c))).alias("at")).alias(c)
+    newest = F.struct(*[F.struct(F.col(c).isNull().cast("int").alias("none"), (-ntz_micros(F.col(c))).alias("at")).alias(c)
                         for c in ("dump_date", "run_start", "file_start")], "file_id", "sync_id", "action", "changeset_id")
     last = writes.groupBy("layer_id", "geometry_type", "entity_id").agg(F.min(newest).alias("w"))
     return last.select("layer_id", "geometry_type", "entity_id", (~F.col("w.action").eqNullSafe("delete")).alias("live"),
@@ -125,3 +125,45 @@ SELECT j.sync_id, r.layer_id, r.geometry_type, r.run_number, count(*) AS archive
        count(*) FILTER (open AND done IS NULL) AS gone
 FROM j LEFT JOIN (SELECT DISTINCT * FROM sync_runs) r ON lower(trim(r.id)) = j.sync_id GROUP BY ALL
 """
+
+
+def _earliest(*requests: DataFrame) -> DataFrame:
+    """The smallest ``ts`` of every id."""
+    return reduce(DataFrame.unionByName, requests).groupBy("id").agg(F.min("ts").alias("ts"))
+
+
+def closure_latency(closures: DataFrame, requests: DataFrame, entities: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per closed file and run: the first request that could close it, when it was closed, and the seconds between.
+
+    A file can be closed by requests for itself or for a changeset of its entities, a run by requests for itself or its files, and
+    a rerun also by all requests of its base run. Only the earliest request of an id can be the answer, so requests
+    shrink to one row for each id before entities are joined. If even that one came after the closure, there is none.
+    """
+    asked = requests.select("kind", norm_uuid("id").alias("id"), "ts").filter("id IS NOT NULL").groupBy("kind", "id").agg(F.min("ts").alias("ts"))
+    of_kind = lambda kind: asked.filter(F.col("kind") == kind).select("id", "ts")
+    members = entities.filter("changeset_id IS NOT NULL").select("file_id", "changeset_id").distinct()
+    through_changesets = members.join(of_kind("changeset").withColumnRenamed("id", "changeset_id"), "changeset_id").select(F.col("file_id").alias("id"), "ts")
+    file_requests = cut(_earliest(of_kind("file"), through_changesets))
+    through_files = files.select(F.col("file_id").alias("id"), "sync_id").distinct().join(file_requests, "id").select(F.col("sync_id").alias("id"), "ts")
+    own = cut(_earliest(of_kind("sync"), through_files))
+    bases = runs.filter("base_sync_id IS NOT NULL").select(F.col("id").alias("rerun"), F.col("base_sync_id").alias("id")).distinct()
+    run_requests = _earliest(own, bases.join(own, "id").select(F.col("rerun").alias("id"), "ts"))
+    first = file_requests.withColumn("kind", F.lit("file")).unionByName(run_requests.withColumn("kind", F.lit("sync")))
+    closed = closures.groupBy("kind", norm_uuid("id").alias("id")).agg(F.min("committed_at").alias("closed_at"))
+    in_time = F.when(F.col("ts") <= F.col("closed_at"), F.col("ts"))
+    return closed.join(first, ["kind", "id"], "left").select(
+        "kind", "id", in_time.alias("first_request_at"), "closed_at",
+        ((F.unix_micros("closed_at") - F.unix_micros(in_time)) / F.lit(1_000_000.0)).alias("latency_seconds"))
+
+
+CLOSURE_LATENCY_SQL = """
+WITH q AS (SELECT kind, lower(trim(id)) AS id, ts FROM closure_requests WHERE trim(id) <> ''),
+l AS (SELECT kind, lower(trim(id)) AS id, min(committed_at) AS closed_at FROM closure_log GROUP BY 1, 2),
+f AS (SELECT id, ts FROM q WHERE kind = 'file'
+      UNION SELECT lower(trim(e.file_id)), q.ts FROM sync_entities e JOIN q ON q.kind = 'changeset' AND q.id = lower(trim(e.changeset_id))),
+s AS (SELECT id, ts FROM q WHERE kind = 'sync' UNION SELECT lower(trim(x.sync_id)), f.ts FROM sync_files x JOIN f ON f.id = lower(trim(x.file_id))),
+a AS (SELECT 'file' AS kind, id, ts FROM f UNION SELECT 'sync', id, ts FROM s
+      UNION SELECT 'sync', lower(trim(r.id)), s.ts FROM sync_runs r JOIN s ON s.id = lower(trim(r.base_sync_id)))
+SELECT l.kind, l.id, min(a.ts) AS first_request_at, l.closed_at, (epoch_us(l.closed_at) - epoch_us(min(a.ts))) / 1e6 AS latency_seconds
+FROM l LEFT JOIN a ON a.kind = l.kind AND a.id = l.id AND a.ts <= l.closed_at GROUP BY l.kind, l.id, l.closed_at
+"""

@@ -156,12 +156,6 @@ def request_errors(log: DataFrame) -> DataFrame:
     return out.select("request_id", "seq", "route", (F.size("errors") == 0).alias("valid"), "errors")
 
 
-def valid_items(log: DataFrame, route: str) -> DataFrame:
-    """Parsed items of the requests of one route that pass validation, in a frame per item."""
-    ok = request_errors(log).filter(F.col("valid") & (F.col("route") == route)).select("request_id")
-    return request_items(log).filter(F.col("route") == route).join(ok, "request_id", "left_semi")
-
-
 def find_duplicate_request_keys(log: DataFrame) -> DataFrame:
     """Keys repeated inside one bulk body: file ids (lower-cased) or entity ids (exact)."""
     items = request_items(log).filter(F.col("parse_ok") & F.col("route").isin(

@@ -121,3 +121,10 @@ def rerun_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What has become of the entities that failed runs left unfinished."""
     state = read_state(spark, data_dir)
     return history.rerun_recovery(state.sync_runs, state.entity_history, state.sync_entities)
+
+
+def closure_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each closed file and run waited after the first request that could close it."""
+    state = read_state(spark, data_dir)
+    return history.closure_latency(read_raw(spark, data_dir, "closure_log"), read_closure_requests(spark, data_dir),
+                                   state.sync_entities, state.sync_files, state.sync_runs)

@@ -36,6 +36,7 @@ ENTITY_HISTORY = _struct(
 )
 CLOSURE_REQUESTS = _struct(("kind", S), ("id", S), ("ts", TS))
 SYNC_STATUS_LOG = _struct(("sync_id", S), ("status", S), ("changed_at", TS))
+CLOSURE_LOG = _struct(("batch_id", L), ("committed_at", TS), ("kind", S), ("id", S))
 API_REQUESTS = _struct(
     ("request_id", S), ("seq", L), ("received_at", TS), ("method", S), ("path", S), ("body", S),
 )
@@ -52,6 +53,7 @@ SCHEMAS = {
     "closure_requests": CLOSURE_REQUESTS,
     "api_requests": API_REQUESTS,
     "sync_status_log": SYNC_STATUS_LOG,
+    "closure_log": CLOSURE_LOG,
 }
 
 # uuid-valued columns: compared case-insensitively, so they are trimmed and lower-cased on read.

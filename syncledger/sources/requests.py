@@ -138,11 +138,6 @@ def json_field(name: str) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.to_json(v))
 
 
-def map_field(name: str) -> Column:
-    """An object-valued field as ``map<string, variant>``, or NULL."""
-    return F.try_variant_get("item", f"$.{name}", "map<string,variant>")
-
-
 def item_json() -> Column:
     return F.to_json("item")
 

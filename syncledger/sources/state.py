@@ -82,11 +82,6 @@ def write_state(state: State, root: str, tables=STATE_TABLES) -> State:
     return state.with_tables(**written)
 
 
-def dedupe_state(state: State) -> State:
-    """Drop rows that repeat another row exactly, in every table."""
-    return State(**{name: df.dropDuplicates() for name, df in state.items()})
-
-
 def load_state(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read, normalise and de-duplicate a snapshot and write it clean to ``target``.
 
@@ -109,11 +104,3 @@ def read_closure_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_api_requests(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["api_requests"]).parquet(table_path(root, "api_requests"))
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)
