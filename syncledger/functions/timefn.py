@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = "1970-01-01 00:00:00"  # as text: a Python datetime would be read in the session zone
 RFC3339 = r"(?i)^\d{4}-\d{2}-\d{2}[t ]\d{2}:\d{2}:\d{2}(\.\d+)?(z|[+-]\d{2}:\d{2})$"
 
 
