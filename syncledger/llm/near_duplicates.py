@@ -10,14 +10,13 @@ last register of a text fills can be foretold from its weight, so only points up
 generated: about as many for a long text as for a short one.
 
 Texts whose signatures agree on a whole band meet in a bucket. Buckets can be as large as the
-largest group of copies, so members are not paired with each other but with leaders. Pairs are
-verified on the exact shingle counts. Members that verified links do not yet join to the rest of
-their bucket go on to the next round with further leaders, until none are left. So every link
-within a bucket is found or implied by others.
-
-Most comparisons that cannot succeed are left out, exactly: similar texts have similar numbers of shingles, and since one
-minus the similarity is a metric, two members whose distances to the first leader of their bucket differ by
-more than the distance allowed between neighbours cannot be neighbours.
+largest group of copies, so members are not paired with each other. All are first compared with one leader, the
+member that meets the most others and so probably the origin of the copies; pairs are verified on the exact shingle counts.
+
+Two members that are not both linked to the leader can only be alike if they differ from it in the same way: by enough of the
+same added or missing shingles. How many follows exactly from their sizes and distances. So the rest is a join on shared
+differences, and as they must share many, each member offers only its first few in a fixed order, rare ones (added shingles)
+before common ones. No link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from syncledger.llm.columns import id_key, one_of_each, packed, text_or_empty
 from syncledger.llm.components import connected_components
+from syncledger.llm.id_filter import probably_among
 from syncledger.llm.text_arrays import mix64, shingle_hashes, slices, span_hashes, text_bytes, word_spans
 from syncledger.session import stored
 
@@ -38,7 +38,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 48, 8  # a pair at 0.8 shares a band with probability 0.9998, one at 0.4 with 0.03
 HASH_BITS = np.uint64(48)  # the rest of 64 bits numbers the texts of a slice
-LEADERS = 64  # most in one bucket and round, after the first
+LINKING = 0.1  # leaders go on as long as they link this share of what is left
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -146,38 +146,91 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return members.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
+def first_differences(a: np.ndarray, na: np.ndarray, b: np.ndarray, nb: np.ndarray) -> tuple[np.ndarray, int]:
+    """What a text (a, na) must offer of its differences from its leader (b, nb), and how many it has.
+
+    A text of size n with x differences is alike another (m, y) if and only if they share at least (x + y) / 2 - (n + m) / 18 of
+    them, for a similarity of 0.8. The least that this can be for any partner leaves the first x - least + 1.
+    """
+    shingles = np.union1d(a, b)
+    own, leaders = np.zeros((2, len(shingles)), np.int64)
+    own[np.searchsorted(shingles, a)], leaders[np.searchsorted(shingles, b)] = na, nb
+    differences = []
+    for more, fewer, seed in ((own, leaders, 1), (leaders, own, 2)):
+        extra = np.maximum(more - fewer, 0)
+        occurrence = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + np.repeat(fewer, extra)
+        differences.append(np.sort(mix64(np.repeat(shingles, extra).view(np.uint64) * np.uint64(31) + (occurrence * 2 + seed).astype(np.uint64))))
+    n, m, x = int(na.sum()), int(nb.sum()), sum(map(len, differences))
+    allowed = (1 - SIMILARITY) / (1 + SIMILARITY)  # differences per shingle of two texts that are just alike
+    if x > allowed * (n + m):
+        least = x - allowed * (n + n / SIMILARITY)
+    else:  # linked to the leader, so only a text that is not can add a link
+        least = (x + allowed * (m - n)) / 2
+    return np.concatenate(differences)[:x - max(1, int(np.ceil(least - 1e-6))) + 1], x
+
+
+def _offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bags = [batch.column(c) for c in ("sa", "ca", "sb", "cb")]
+        found = [first_differences(*(x[i].values.to_numpy() for x in bags)) for i in range(batch.num_rows)]
+        lists = _list_column(np.concatenate([f for f, _ in found]).view(np.int64) if found else np.zeros(0, np.int64), np.array([len(f) for f, _ in found], np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), lists, pa.array([x for _, x in found], pa.int64())],
+                                         ["node", "leader", "offered", "differences"])
+
+
+def pairs_by_differences(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that may be alike, for ``members`` (node, leader, size, group) with a common leader."""
+    leaders = members.select("leader").distinct().join(bags.select(F.col("node").alias("leader"), F.col("shingles").alias("sb"), F.col("counts").alias("cb"),
+                                                                   F.aggregate("counts", F.lit(0).cast("long"), lambda t, c: t + c).alias("leader_size")), "leader")
+    rows = members.join(bags, "node").join(leaders, "leader").select(
+        F.col("node").alias("a"), F.col("leader").alias("b"), F.col("shingles").alias("sa"), F.col("counts").alias("ca"), "sb", "cb")
+    offered = rows.mapInArrow(_offered, "node long, leader long, offered array<long>, differences long")
+    allowed = (1 - SIMILARITY) / (1 + SIMILARITY)
+    sized = members.join(leaders.select("leader", "leader_size"), "leader")
+    one = stored(offered.join(sized, ["node", "leader"]).select(
+        "node", "leader", "size", "group", "differences", (F.col("differences") > allowed * (F.col("size") + F.col("leader_size"))).alias("apart"),
+        F.posexplode("offered").alias("place", "difference")), "near-differences")
+    # A difference that only one text has joins nothing.
+    other = one.select("leader", "difference", *[F.col(c).alias("other_" + c) for c in ("node", "size", "group", "differences", "apart", "place")])
+    needed = (F.col("differences") + F.col("other_differences") - allowed * (F.col("size") + F.col("other_size"))) / 2 - 1e-6
+    left = F.least(F.col("differences") - F.col("place"), F.col("other_differences") - F.col("other_place"))
+    may = (F.col("apart") & (~F.col("other_apart") | (F.col("node") < F.col("other_node"))) & (F.col("group") != F.col("other_group")) & (left >= needed)
+           & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")))
+    same = (F.col("o.leader") == F.col("t.leader")) & (F.col("o.difference") == F.col("t.difference"))
+    return one.alias("o").join(other.alias("t"), same & may).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
 def group_similar(members: DataFrame, bags: DataFrame) -> DataFrame:
     """The groups (node, component) that verified links make of nodes sharing buckets.
 
     ``members`` has bucket, node, its size in shingles and meets, the number of others that it meets in all its
-    buckets. The first round compares every member with the one that meets the most others, which
-    is likely to be the origin of the copies. Later rounds compare up to LEADERS members of a bucket,
-    those without a link first, with members of other groups. Compared leaders leave the bucket.
+    buckets. Leaders are compared with all of their bucket and then leave it. Texts copied from a changed copy have an origin
+    of their own; further leaders find these, for as long as they link a good part of what is left.
     """
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    start = {"group": F.col("node"), "linked": F.lit(False), "distance": F.lit(0.0)}
-    members = stored(_unsettled(members.withColumns(start)), "near-members")
-    leaders, slack = 1, 1 - SIMILARITY + 1e-9
-    while not members.isEmpty():
-        place = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
-        lead = F.struct("linked", (-F.col("meets")).alias("m"), "node", "group", "size", "distance")
-        heads = stored(members.groupBy("bucket", place.alias("place")).agg(F.min(lead).alias("head")).select("bucket", "head"), "near-heads")
-        possible = (F.col("group") != F.col("head.group")) & F.coalesce(F.abs(F.col("distance") - F.col("head.distance")) <= slack, F.lit(True)) & (
-            F.least("size", "head.size") >= SIMILARITY * F.greatest("size", "head.size"))
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    groups = members.sparkSession.createDataFrame([], "node long, component long")
+    members = stored(_unsettled(members.withColumns({"group": F.col("node"), "linked": F.lit(False), "leader": F.lit(None).cast("long")})), "near-members")
+    waiting = members.count()
+    while waiting:
+        lead = F.struct("linked", (-F.col("meets")).alias("m"), "node", "group", "size")
+        heads = stored(members.groupBy("bucket").agg(F.min(lead).alias("head")), "near-heads")
+        possible = (F.col("group") != F.col("head.group")) & (F.least("size", "head.size") >= SIMILARITY * F.greatest("size", "head.size"))
         ends = [F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")]
         found = stored(compared(members.join(heads, "bucket").filter(possible).select(*ends).distinct(), bags), "near-pairs")
         links = links.unionByName(found.filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
         groups = connected_components(links)
-        left = members.join(heads.select("bucket", F.col("head.node").alias("node")), ["bucket", "node"], "left_anti")
-        if leaders == 1:
-            # The distance of members too unlike the leader in size to be compared stays unknown.
-            pivots = left.drop("distance").join(heads, "bucket").select("bucket", "node", "size", "meets", "group", "linked", *ends)
-            left = pivots.join(found, ["a", "b"], "left").withColumn("distance", 1 - F.col("similarity")).drop("a", "b", "similarity")
-        left = left.drop("group", "linked").join(groups, "node", "left").select(
-            "bucket", "node", "size", "meets", "distance", F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("linked"))
-        members, leaders = stored(_unsettled(left), "near-members"), LEADERS
+        left = members.join(heads, "bucket").filter("node != head.node").select(
+            "bucket", "node", "size", "meets", F.coalesce("leader", "head.node").alias("leader")).join(groups, "node", "left").select(
+                "bucket", "node", "size", "meets", "leader", F.coalesce("component", "node").alias("group"), F.col("component").isNotNull().alias("linked"))
+        members, before = stored(_unsettled(left), "near-members"), waiting
+        waiting = members.count()
+        if before - waiting < LINKING * before:
+            break
+    if waiting:
+        # Buckets with the same leader are one group here, and a group needs two texts beside its leader.
+        rest = members.select("node", "leader", "size", "group").distinct()
+        found = stored(compared(pairs_by_differences(stored(rest, "near-rest"), bags), bags), "near-pairs")
+        groups = connected_components(links.unionByName(found.filter(F.col("similarity") >= SIMILARITY).select("a", "b")))
     return groups
 
 
@@ -209,7 +262,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(entries.join(shared, "bucket"), "near-entries")
     meets = members.groupBy("node").agg(F.sum("n").alias("meets"))
     wanted = texts.join(meets, "node").select("node", "content", F.col("doc_id").alias("wanted_id"))
-    rows = _content(docs).join(wanted, "content").filter(F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+    # Most texts share no band; they are left out before the shuffle.
+    name = lambda doc_id: F.xxhash64("content", id_key(doc_id))
+    likely = probably_among(_content(docs).select("doc_id", "content", "text").withColumn("name", name("doc_id")), "name", wanted.select(name("wanted_id").alias("name")))
+    rows = likely.drop("name").join(wanted, "content").filter(F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     bags = stored(one_of_each(rows.select("node", "text"), "node").mapInArrow(
         _counted, "node long, shingles array<long>, counts array<int>"), "near-bags")
     groups = group_similar(members.join(meets, "node").select("bucket", "node", "size", "meets"), bags)

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -98,3 +99,47 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (300, 201)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {201: 201, 300: 201}
+
+
+def bag(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+
+def alike(a, b):
+    return (a & b).total() / (a | b).total() >= 0.8
+
+
+def test_near_classes_equal_all_pairs(spark):
+    """Copies of copies, cuts of cuts and repeated parts, many of them just below or above the limit from the origin."""
+    r, origin = random.Random(9), sentence(41, 120).split()
+    texts = [origin]
+    for i in range(170):
+        words = list(r.choice(texts[:40]) if i % 3 else origin)
+        for _ in range(r.choice([1, 2, 4, 7])):
+            at, n = r.randrange(max(1, len(words) - 12)), r.randint(1, 11)
+            words[at:at + n] = r.choice([[], [f"new{r.randrange(400)}"], words[at:at + n] * 2])
+        texts.append(words)
+    texts = [" ".join(t) for t in texts]
+    bags, root = list(map(bag, texts)), list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and alike(bags[i], bags[j]):
+                root = [min(root[i], root[j]) if x in (root[i], root[j]) else x for x in root]
+    got = {r.doc_id: r.class_id for r in near.find_near_duplicates(documents(spark, list(enumerate(texts)))).collect()}
+    assert 5 < len(set(root)) < 140 and [got[i] for i in range(len(texts))] == root
+
+
+def test_alike_texts_offer_a_common_difference():
+    r, n = random.Random(2), 0
+    for _ in range(4000):
+        leader = Counter({i: r.randint(1, 2) for i in range(r.randint(5, 30))})
+        one = Counter({i: max(0, c + r.choice([0, 0, 0, 0, -1, 1])) for i, c in leader.items()}) + Counter(r.choices(range(40), k=r.randrange(6)))
+        two = Counter({i: max(0, c + r.choice([0] * 9 + [-1, 1])) for i, c in one.items()})
+        one, two = +one, +two
+        if one and two and alike(one, two) and not (alike(one, leader) and alike(two, leader)):
+            arrays = [(np.array(sorted(b), np.int64), np.array([b[k] for k in sorted(b)])) for b in (one, two, leader)]
+            offers = [set(near.first_differences(*arrays[i], *arrays[2])[0].tolist()) for i in (0, 1)]
+            assert offers[0] & offers[1]
+            n += 1
+    assert n > 300
