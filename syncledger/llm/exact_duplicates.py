@@ -109,7 +109,8 @@ def check_bytes(docs: DataFrame, groups: DataFrame, texts: DataFrame | None = No
                                        text_or_empty("row.text").alias("text"))
     hits = stored(rows.join(groups.filter("group_size > 1"), "digest"), "duplicate-hits")
     stays = hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars")))
-    stays = stays.select("digest", without_white_space(F.col("text")).alias("kept_text"))
+    # Rows that repeat doc_id and text all match the one that stays; one text for each digest is enough.
+    stays = stays.select("digest", without_white_space(F.col("text")).alias("kept_text")).dropDuplicates(["digest"])
     differing = hits.join(stays if texts is None else texts, "digest").filter(without_white_space(F.col("text")) != F.col("kept_text"))
     if not differing.isEmpty():
         raise ValueError("different texts share a SHA-256 digest")

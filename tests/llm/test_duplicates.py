@@ -38,6 +38,13 @@ def test_exact_groups_equal_brute_force(spark):
     assert exact.find_duplicates(docs.limit(0))[0].count() == 0
 
 
+def test_a_row_repeated_many_times_keeps_one(spark):
+    rows = documents(spark, [(1, "one two")] * 24_000 + [(2, "onetwo")])
+    found = exact.find_duplicates(rows)[0]
+    assert [tuple(r) for r in found.groupBy("doc_id", "keep_id", "group_size", "kept").count().orderBy("doc_id", "kept").collect()] == [
+        (1, 1, 24_001, False, 23_999), (1, 1, 24_001, True, 1), (2, 1, 24_001, False, 1)]
+
+
 def test_exact_index_goes_on_from_its_state(spark):
     index = exact.DuplicateIndex(spark, new_work_dir(spark, "test-index"))
     kind = "digest string, n_chars long, doc_id long, locator long"
