@@ -4,7 +4,7 @@ A list changes over time: an entry blocks or allows a domain or a path below a h
 on, until the next entry for the same pattern. Entries thus become intervals, and each capture is joined
 with the interval that holds its fetch time, for every pattern that could match its URL. The join runs on
 pattern and month, so that a capture only meets entries of its own month and a busy host is spread over
-the months of the crawl.
+the months of the crawl. Top-level domains that no entry lists are left out before it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from syncledger.session import stored
 
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^?#]*)"
+TOP_DOMAIN_SLOTS = 4096
 
 
 def url_patterns(url: Column) -> Column:
@@ -50,6 +51,18 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return one.withColumn("until", following).filter(F.col("action").isin("block", "allow"))
 
 
+def without_unlisted_top_domains(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """``asked`` without most of the top-level domains that no entry lists.
+
+    Every capture asks for its top-level domain, so ``com`` alone would be a large part of the join. The listed
+    ones are known by hash slots, of which there are never more than ``TOP_DOMAIN_SLOTS``; the join itself decides.
+    """
+    top = ~F.col("pattern").rlike("[./]")
+    slot = F.pmod(F.xxhash64("pattern"), F.lit(TOP_DOMAIN_SLOTS))
+    listed = [r.slot for r in known.filter(top).select(slot.alias("slot")).distinct().collect()]
+    return asked.filter(~top | slot.isin(listed))
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Every capture with its verdict: columns row, blocked, pattern, listed_at.
 
@@ -61,10 +74,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     month = lambda c: (F.year(c) * 12 + F.month(c)).cast("int")
     asked = rows.select("capture", F.col("row.fetched_at").alias("at"), F.explode(url_patterns(F.col("row.url"))).alias("pattern"))
     asked = asked.filter("at is not null").withColumn("month", month("at"))
-    # Entries in force at the end of the crawl need no months beyond its last one.
-    last = rows.agg(F.max("row.fetched_at")).first()[0]
-    known = validity_intervals(entries).filter(F.col("since") <= F.lit(last))
-    known = known.withColumn("month", F.explode(F.sequence(month("since"), month(F.least(F.coalesce("until", F.lit(last)), F.lit(last))))))
+    # An entry is only needed in months with captures: a stray fetch time far from the others adds one, not all between.
+    crawled = sorted(r.month for r in rows.select(month("row.fetched_at").alias("month")).dropna().distinct().collect())
+    in_force = lambda m: (m >= month("since")) & (F.col("until").isNull() | (m <= month("until")))
+    known = stored(validity_intervals(entries), "list-entries")
+    asked = without_unlisted_top_domains(asked, known)
+    known = known.withColumn("month", F.explode(F.filter(F.array(*map(F.lit, crawled)).cast("array<int>"), in_force)))
     active = (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
     matches = asked.join(known, ["pattern", "month"]).filter(active)
     deciding = matches.groupBy("capture").agg(F.max(F.struct(F.length("pattern").alias("size"), "pattern", "action", "since")).alias("m"))

@@ -88,3 +88,13 @@ def test_paths_of_entries_keep_their_case(spark):
     entries = spark.createDataFrame([("BAD.example/Private/", "block", start), ("All.Example", "block", start)], "pattern string, action string, listed_at timestamp_ntz")
     captures = spark.createDataFrame([(u, start) for u in urls], "url string, fetched_at timestamp_ntz")
     assert {r.row.url: r.blocked for r in url_lists.judge_captures(captures, entries).collect()} == urls
+
+
+def test_far_fetch_times_and_top_domains(spark):
+    """A capture centuries after the others meets the entries in force then, and a listed top-level domain covers its hosts."""
+    times = {"http://a.example/": datetime(2024, 1, 5), "http://b.example/": datetime(9999, 12, 31), "http://a.test/": datetime(2024, 1, 5), "http://c.test/": datetime(1, 1, 1)}
+    captures = spark.createDataFrame(list(times.items()), "url string, fetched_at timestamp_ntz")
+    entries = spark.createDataFrame([("example", "block", datetime(2024, 1, 1)), ("c.test", "block", datetime(2024, 1, 1))], "pattern string, action string, listed_at timestamp_ntz")
+    blocked = {r.row.url: r.blocked for r in url_lists.judge_captures(captures, entries).collect()}
+    assert blocked == {"http://a.example/": True, "http://b.example/": True, "http://a.test/": False, "http://c.test/": False}
+    assert url_lists.judge_captures(captures.limit(0), entries).count() == 0
