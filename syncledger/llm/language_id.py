@@ -23,6 +23,7 @@ UNITS = 8
 WINDOW = 128  # bytes
 SIDE_BY_SIDE = 4096  # windows
 DOCUMENTS_PER_LANGUAGE = 600  # most documents of a language that the network is trained on
+STRETCH = 20_000  # characters of a longer text, from a place its hash decides, that the network is trained on
 TRAINING_STEPS, BATCH, TRAINED_WINDOW = 700, 256, 64
 
 
@@ -163,10 +164,15 @@ def train_network(docs: DataFrame, learn_from: Column) -> LanguageNetwork | None
     """A network for the languages of the documents that meet ``learn_from``; None if there are none."""
     rows = packed(docs).select(F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text"), F.col("row.lang").alias("lang"))
     known = rows.filter(learn_from & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # The network has an output for each language, so their counts fit the driver; texts are drawn where they lie.
+    counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return None
+    n = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("lang")]
     # A document's hash decides on it, so the same documents are drawn in every run.
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.lit(float(DOCUMENTS_PER_LANGUAGE << 20)) / F.col("n")
-    sample = known.join(counts, "lang").filter(drawn).select("lang", "text").toPandas().sort_values(["lang", "text"])
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.lit(float(DOCUMENTS_PER_LANGUAGE << 20)) / n
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - STRETCH + 1, F.lit(1))).cast("int") + 1
+    sample = known.filter(drawn).select("lang", F.substr("text", start, F.lit(STRETCH)).alias("text")).toPandas().sort_values(["lang", "text"])
     if sample.empty:
         return None
     languages = sorted(set(sample["lang"]))
