@@ -33,7 +33,7 @@ DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0  # what one or two texts of a class hold is no trait of the class
 HELD_SEQUENCES = 8 << 20  # most that every task holds, at 12 bytes each
 WORST = 3  # words
-CALIBRATION_ROWS = 40_000  # most training texts that the logistic curve is fitted on
+CALIBRATION_ROWS = 40_000  # about the most training texts that the logistic curve is fitted on
 START, STOP = "\x02", "\x03"
 WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 200_000
@@ -237,6 +237,10 @@ def score(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     ratios = stored(log_ratios(stored(count_words(labelled.filter(~calibrating)), "toxicity-words")), "toxicity-ratios")
     few = ratios.count() <= HELD_SEQUENCES
     features, table = (measure, RatioTable.of(ratios)) if few else (measure_by_join, ratios)
-    sample = features(labelled.filter(calibrating).orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS), table).toPandas()
+    # A document's hash decides on it, so no task gathers the sample; only two numbers of each text reach the driver.
+    held_back = labelled.filter(calibrating)
+    share = min(1.0, CALIBRATION_ROWS / max(1, held_back.count()))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20))
+    sample = features(held_back.filter(drawn), table).select("whole", "worst", "toxic").toPandas().sort_values(["whole", "worst", "toxic"])
     w = fit_logistic(sample[["whole", "worst"]].to_numpy(), sample["toxic"].to_numpy(np.float64)).tolist()
     return features(texts, table).select("doc_id", (1 / (1 + F.exp(-(w[0] * F.col("whole") + w[1] * F.col("worst") + w[2])))).alias("score"))
