@@ -1,7 +1,10 @@
 """Throttle against a brute-force replay; streams equal their batch results."""
 
+import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from syncledger.plans import streams
 from syncledger.schema import CLOSURE_REQUESTS
 from syncledger.streaming import bursts
@@ -47,6 +50,17 @@ def test_throttle_matches_brute_force(spark):
     assert got == brute_throttle(rows, timedelta(seconds=10))
 
 
+@pytest.mark.parametrize("ttl", [10, 5000])
+def test_throttle_of_ids_without_a_pause(spark, ttl):
+    """Made-up requests over three hours: one id at random times, one every three seconds, so that every entry has its own way out."""
+    t0, r = datetime(2024, 1, 1, 0, 30), random.Random(5)
+    rows = [("file", A, t0 + timedelta(seconds=r.randrange(10_800))) for _ in range(4000)]
+    rows += [("file", B, t0 + timedelta(seconds=s)) for s in range(0, 10_800, 3)]
+    df = spark.createDataFrame(rows, CLOSURE_REQUESTS)
+    got = sorted((r.kind, r.id, r.ts, r.dropped) for r in bursts.throttle(bursts.clean_requests(df), ttl).collect())
+    assert got == brute_throttle(rows, timedelta(seconds=ttl))
+
+
 def test_streams_equal_batch(spark, data_root):
     d = f"{data_root}/sf0.001"
     from syncledger.sources.state import read_closure_requests
