@@ -5,15 +5,11 @@ from datetime import datetime
 
 from syncledger.plans import writes
 from syncledger.sources.state import read_table
-from tests.fixtures import NOW, ent, entity, file, run, uid, write_state
+from tests.fixtures import NOW, api, ent, entity, file, run, uid, write_state
 
 S, R1, F1, F2 = uid(1, 1), uid(2, 1), uid(3, 1), uid(3, 2)
 
 
-def api(n, method, path, body):
-    return (f"req-{n}", n, datetime(2024, 5, 1, 0, n), method, path, None if body is None else json.dumps(body))
-
-
 def test_rerun_closes_instead_when_pruning_finishes_the_base(spark, workdir):
     root = write_state(spark, f"{workdir}/s", sync_runs=[run(S, "failed", total=1)],
                        sync_files=[file(F1, S, "completed", total=1), file(F2, S, total=3)],
