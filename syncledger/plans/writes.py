@@ -234,24 +234,23 @@ def purge_cascade(spark: SparkSession, data_dir: str, cutoff="2024-04-01 00:00:0
 
 def _admission(spark, data_dir, out):
     state = read_state(spark, data_dir)
-    reqs = RR.rerun_requests(_route_items(spark, data_dir, "POST /sync/{id}/rerun", out))
-    closing = RR.rerun_candidates(state.sync_runs, state.sync_files, state.sync_entities).filter("closes_instead")
+    reqs = cut(RR.rerun_requests(_route_items(spark, data_dir, "POST /sync/{id}/rerun", out)))
+    asked = reqs.select(F.col("sync_id").alias("id"))
+    closing = RR.rerun_candidates(state.sync_runs, state.sync_files, state.sync_entities, asked).filter("closes_instead")
     return state, write_result(RR.admit_reruns(state.sync_runs, reqs, closing), out, "admission")
 
 
-def _rerun(spark, data_dir, out_dir, name, now=None):
+def _rerun_step(spark, data_dir, out_dir, name, effect, tables, now):
+    """One effect of the admitted reruns; writes ``tables`` changed by this effect alone."""
     now = resolve_now(now)
     out = job_dir(spark, name, out_dir)
     state, adm = _admission(spark, data_dir, out)
     fx = RR.rerun_effects(state, adm.filter(F.col("outcome") == "admitted"), now)
-    fx = {k: write_result(v, out, k) for k, v in fx.items() if k not in ("admitted", "go")} | {
-        "go": fx["go"], "admitted": fx["admitted"]}
-    new_state = RR.apply_rerun_effects(state, fx, now)
-    for t in ("sync_runs", "sync_files", "sync_entities", "entity_history"):
-        write_table(new_state.table(t), out, t)
-    write_table(state.changesets, out, "changesets")
-    outcomes = write_result(RR.rerun_outcomes(adm, fx["closed"]), out, "outcomes")
-    return adm, fx, outcomes
+    result = write_result(fx[effect], out, effect)
+    alone = {k: v if k == "go" else v.filter(F.lit(False)) for k, v in fx.items()} | {effect: result}
+    for table in tables:
+        write_table(RR.TABLES_AFTER[table](state, alone, now), out, table)
+    return result
 
 
 def admit_reruns(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
@@ -263,42 +262,50 @@ def admit_reruns(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
 
 def rerun_syncs(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
     """The whole rerun job; writes all five tables."""
-    return _rerun(spark, data_dir, out_dir, "rerun_syncs", now)[2]
+    now = resolve_now(now)
+    out = job_dir(spark, "rerun_syncs", out_dir)
+    state, adm = _admission(spark, data_dir, out)
+    fx = RR.rerun_effects(state, adm.filter(F.col("outcome") == "admitted"), now)
+    fx = {k: v if k in ("admitted", "go") else write_result(v, out, k) for k, v in fx.items()}
+    for table, after in RR.TABLES_AFTER.items():
+        write_table(after(state, fx, now), out, table)
+    write_table(state.changesets, out, "changesets")
+    return write_result(RR.rerun_outcomes(adm, fx["closed"]), out, "outcomes")
 
 
 def prune_empty_files(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """Files without entities deleted from the admitted bases."""
-    return _rerun(spark, data_dir, out_dir, "prune_empty_files", now)[1]["pruned"]
+    """Files without entities deleted from the admitted bases; writes sync_files and entity_history without them."""
+    return _rerun_step(spark, data_dir, out_dir, "prune_empty_files", "pruned", ["sync_files", "entity_history"], now)
 
 
 def close_pruned_syncs(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """Admitted bases closed by pruning their empty files."""
-    return _rerun(spark, data_dir, out_dir, "close_pruned_syncs", now)[1]["closed"]
+    """Admitted bases closed by pruning their empty files; writes sync_runs with them."""
+    return _rerun_step(spark, data_dir, out_dir, "close_pruned_syncs", "closed", ["sync_runs"], now)
 
 
 def archive_entities(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """History rows appended before the reset."""
-    return _rerun(spark, data_dir, out_dir, "archive_entities", now)[1]["archive"]
+    """History rows appended before the reset; writes entity_history with them."""
+    return _rerun_step(spark, data_dir, out_dir, "archive_entities", "archive", ["entity_history"], now)
 
 
 def reopen_files(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """Base files holding not_synced entities, reopened when the flag is on."""
-    return _rerun(spark, data_dir, out_dir, "reopen_files", now)[1]["reopened"]
+    """Base files holding not_synced entities, reopened when the flag is on; writes sync_files with them."""
+    return _rerun_step(spark, data_dir, out_dir, "reopen_files", "reopened", ["sync_files"], now)
 
 
 def close_dangling_files(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """Finished in-progress base files closed when the flag is off."""
-    return _rerun(spark, data_dir, out_dir, "close_dangling_files", now)[1]["dangling"]
+    """Finished in-progress base files closed when the flag is off; writes sync_files with them."""
+    return _rerun_step(spark, data_dir, out_dir, "close_dangling_files", "dangling", ["sync_files"], now)
 
 
 def reset_entities(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """Unfinished base entities marked inrerun."""
-    return _rerun(spark, data_dir, out_dir, "reset_entities", now)[1]["reset"]
+    """Unfinished base entities marked inrerun; writes sync_entities with them."""
+    return _rerun_step(spark, data_dir, out_dir, "reset_entities", "reset", ["sync_entities"], now)
 
 
 def new_rerun_rows(spark: SparkSession, data_dir: str, now=None, out_dir=None) -> DataFrame:
-    """The new rerun run rows."""
-    return _rerun(spark, data_dir, out_dir, "new_rerun_rows", now)[1]["new_runs"]
+    """The new rerun run rows; writes sync_runs with them."""
+    return _rerun_step(spark, data_dir, out_dir, "new_rerun_rows", "new_runs", ["sync_runs"], now)
 
 
 def rerun_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

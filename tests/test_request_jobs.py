@@ -194,3 +194,25 @@ def test_finished_files_close_before_a_rerun(spark, workdir):
                        entity(ent(5), F3, "completed"), entity(ent(6), F3, "completed")],
         api_requests=[api(1, "POST", f"/sync/{S}/rerun", {"rerunId": RERUN, "startDate": DAY, "shouldRerunNotSynced": False})])
     assert rows(writes.close_dangling_files(spark, root, now=NOW, out_dir=f"{workdir}/o")) == [(F1, 2)]
+    files = {r.file_id: (r.status, r.end_date) for r in read_table(spark, f"{workdir}/o", "sync_files").collect()}
+    assert files == {F1: ("completed", NOW), F2: ("inprogress", None), F3: ("inprogress", None)}
+
+
+def test_each_step_of_a_rerun_writes_its_own_change(spark, workdir):
+    root = write_state(
+        spark, f"{workdir}/s", sync_runs=[run(S, "failed", total=9), run(OTHER, "failed", total=1)],
+        sync_files=[file(F1, S, "completed"), file(EMPTY, S), file(F2, OTHER, "completed"), file(F3, OTHER)],
+        sync_entities=[entity(ent(1), F1, "not_synced"), entity(ent(2), F1, "completed"), entity(ent(3), F2, "completed")],
+        api_requests=[api(n, "POST", f"/sync/{base}/rerun", {"rerunId": uid(0xAB, 20 + n), "startDate": DAY, "shouldRerunNotSynced": True}) for n, base in enumerate((S, OTHER))])
+    step = lambda job: rows(getattr(writes, job)(spark, root, now=NOW, out_dir=f"{workdir}/{job}"))
+    table = lambda job, name, *columns: set(rows(read_table(spark, f"{workdir}/{job}", name).select(*columns)))
+    assert {r[0] for r in step("prune_empty_files")} == {EMPTY, F3}
+    assert table("prune_empty_files", "sync_files", "file_id", "status") == {(F1, "completed"), (F2, "completed")}
+    assert {r[0] for r in step("close_pruned_syncs")} == {OTHER}
+    assert table("close_pruned_syncs", "sync_runs", "id", "status") == {(S, "failed"), (OTHER, "completed")}
+    assert step("reopen_files") == [(F1, "completed")]
+    assert table("reopen_files", "sync_files", "file_id", "status") == {(F1, "inprogress"), (F2, "completed"), (EMPTY, "inprogress"), (F3, "inprogress")}
+    assert step("reset_entities") == [(ent(1), F1, "not_synced")]
+    assert table("reset_entities", "sync_entities", "entity_id", "status") == {(ent(1), "inrerun"), (ent(2), "completed"), (ent(3), "completed")}
+    assert {r[0] for r in step("new_rerun_rows")} == {uid(0xAB, 20)}
+    assert table("new_rerun_rows", "sync_runs", "id", "status") == {(S, "failed"), (OTHER, "failed"), (uid(0xAB, 20), "inprogress")}
