@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncledger.llm.id_filter import split_by_ids
 from syncledger.operators.sequence import resolve_claims
 from syncledger.session import cut
 from syncledger.sources.requests import date_field, field, json_field, sent, uuid_field
@@ -186,9 +187,15 @@ def _file_found(reqs: DataFrame, files: DataFrame) -> DataFrame:
     return reqs.join(f, "file_id", "left").withColumn("file_found", _flag("file_found"))
 
 
-def _stored_keys(entities: DataFrame, reqs: DataFrame) -> DataFrame:
+def named_entities(entities: DataFrame, reqs: DataFrame) -> DataFrame:
+    """The stored row of each entity that a request names; only these rows are shuffled, not the whole table."""
     keys = cut(reqs.select("file_id", "entity_id").distinct())
-    return (entities.join(keys, ["file_id", "entity_id"], "left_semi").dropDuplicates(["file_id", "entity_id"])
+    likely, _ = split_by_ids(entities, ["file_id", "entity_id"], keys)
+    return cut(likely.join(keys, ["file_id", "entity_id"], "left_semi").dropDuplicates(["file_id", "entity_id"]))
+
+
+def _stored_keys(entities: DataFrame, reqs: DataFrame) -> DataFrame:
+    return (named_entities(entities, reqs)
             .select("file_id", "entity_id", F.lit(True).alias("in_table"), F.col("status").alias("st_status"),
                     F.col("changeset_id").alias("st_changeset_id"), F.col("action").alias("st_action"),
                     F.col("fail_reason").alias("st_fail_reason")))

@@ -107,7 +107,7 @@ def _bulk_entities(spark, data_dir, out_dir, name):
     inserted = write_result(inserted, out, "inserted")
     upserted = write_result(upserted, out, "upserted")
     ents = P.apply_entity_rows(state.sync_entities, upserted)
-    new_keys = upserted.join(state.sync_entities.select("file_id", "entity_id"), ["file_id", "entity_id"], "left_anti")
+    new_keys = upserted.join(R.named_entities(state.sync_entities, upserted).select("file_id", "entity_id"), ["file_id", "entity_id"], "left_anti")
     ents = ents.unionByName(inserted).unionByName(new_keys.select(*state.sync_entities.columns))
     write_table(ents, out, "sync_entities")
     return res, upserted
