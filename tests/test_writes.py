@@ -3,7 +3,9 @@
 import json
 from datetime import datetime
 
+from syncledger.operators import patch
 from syncledger.plans import writes
+from syncledger.schema import SCHEMAS
 from syncledger.sources.state import read_table
 from tests.fixtures import NOW, api, ent, entity, file, run, uid, write_state
 
@@ -129,3 +131,18 @@ def test_empty_bulk_bodies_and_ids_from_the_path(spark, workdir):
     assert [tuple(r) for r in writes.patch_entities_bulk(spark, root, out_dir=f"{workdir}/c").collect()] == [("req-4", "patched", 0)]
     writes.patch_entities(spark, root, out_dir=f"{workdir}/d").collect()
     assert {r.entity_id: r.status for r in read_table(spark, f"{workdir}/d", "sync_entities").collect()} == {ent(1): "completed", ent(2): "inprogress"}
+
+
+def test_entities_without_a_patch_are_not_moved(spark):
+    names = ["file_id", "entity_id", "changeset_id", "status", "action", "fail_reason"]
+    rows = [entity(ent(i), uid(3, i % 7), "inprogress") for i in range(400)]
+    entities = spark.createDataFrame(rows, SCHEMAS["sync_entities"]).coalesce(1)
+    final = spark.createDataFrame([(uid(3, i % 7), ent(i), None, "completed", "create", None) for i in (3, 90)], ", ".join(f"{n} string" for n in names))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        after = patch.apply_entity_rows(entities, final).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.entity_id for r in after if r.status == "completed"} == {ent(3), ent(90)} and len(after) == 400
+    assert [tuple(r) for r in after if r.status != "completed"] == [r for i, r in enumerate(rows) if i not in (3, 90)]
