@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from syncledger.operators import validate
 from syncledger.operators.chains import leading_to_a_hit
 from syncledger.plans import requests, writes
 from syncledger.schema import KEYS, REFERENCES, STATE_TABLES
@@ -74,3 +75,16 @@ def test_long_chains_take_few_rounds(spark, workdir):
                        sync_files=[file(uid(3, 1), uid(1, 39)), file(uid(3, 2), uid(2, 0))])
     counts = {r.table_name: (r.rows_removed, r.rows_left) for r in writes.purge_cascade(spark, root, out_dir=f"{workdir}/o").collect()}
     assert counts["sync_runs"] == (40, 1) and counts["sync_files"] == (1, 1)
+
+
+def test_only_possibly_repeated_keys_are_compared(spark, workdir, monkeypatch):
+    monkeypatch.setattr(validate, "ROWS_PER_TASK", 7)
+    entities = [entity(ent(i), uid(3, i % 3)) for i in range(50)]
+    root = write_state(spark, f"{workdir}/s", sync_runs=[run(uid(1, 0))], sync_files=[file(uid(3, i), uid(1, 0)) for i in range(2)],
+                       sync_entities=entities + [entities[4], entity(ent(7), uid(3, 1), "failed"), entities[4]])
+    table = read_state(spark, root).sync_entities
+    again, alone = validate.possible_repeats(table, validate.row_key("sync_entities"))
+    assert again.count() == 5 and alone.count() == 48
+    got = {(r.table_name, r.check_name, r.key_value, r.occurrences) for r in requests.check_integrity(spark, root).collect()}
+    assert got == {("sync_entities", "duplicate_key", f"{ent(4)}|{uid(3, 1)}", 3), ("sync_entities", "duplicate_key", f"{ent(7)}|{uid(3, 1)}", 2),
+                   ("sync_entities", "orphan:file_id", uid(3, 2), 16)}
