@@ -8,29 +8,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncledger.operators.chains import leading_to_a_hit
+from syncledger.operators.validate import possible_repeats, row_key
 from syncledger.schema import KEYS, REFERENCES, STATE_TABLES
-from syncledger.session import cut
+from syncledger.session import cut, few_or_all
 from syncledger.sources.state import State
 
 # Tables in an order in which every table follows those that it refers to.
 PARENTS_FIRST = ("changesets", "sync_runs", "sync_files", "sync_entities", "entity_history")
 
 
-def _key(name: str) -> Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in KEYS[name]])
-
-
 def _with_reference(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """``rows`` with the orphan reason added where ``column`` names none of ``parents``.
 
-    A reference is looked up once however many rows share it, so a file with many entities is no hot key.
+    A reference is looked up once however many rows share it, so a file with many entities is no hot key, and few
+    missing ones reach the rows without a shuffle.
     """
     named = rows.filter(F.col(column).isNotNull()).select(column).distinct()
-    missing = cut(named.join(parents.select(F.col(key).alias(column)), column, "left_anti").withColumn("missing", F.lit(True)))
+    missing = few_or_all(named.join(parents.select(F.col(key).alias(column)), column, "left_anti").withColumn("missing", F.lit(True)))
     reason = F.when(F.col("missing"), F.array(F.lit(f"orphan:{column}"))).otherwise(F.array().cast("array<string>"))
     return rows.join(missing, column, "left").withColumn("reasons", F.concat("reasons", reason)).drop("missing")
 
@@ -47,13 +45,13 @@ def judge_rows(state: State) -> dict[str, DataFrame]:
     """The distinct rows of every table with ``reasons``, empty for rows that stay."""
     judged: dict[str, DataFrame] = {}
     staying: dict[str, DataFrame] = {}
+    none = F.array().cast("array<string>")
     for name in PARENTS_FIRST:
-        rows = state.table(name).distinct()
         keys = KEYS[name]
-        repeated = cut(rows.groupBy(_key(name).alias("own_key")).agg(F.count("*").alias("n")).filter("n > 1").select(
-            "own_key", F.array(F.lit("duplicate_key")).alias("reasons")))
-        rows = rows.withColumn("own_key", _key(name)).join(repeated, "own_key", "left").drop("own_key").withColumn(
-            "reasons", F.coalesce("reasons", F.array().cast("array<string>")))
+        again, alone = possible_repeats(state.table(name), row_key(name))
+        again = cut(again.distinct().withColumn("own_key", row_key(name)))
+        repeated = again.groupBy("own_key").agg(F.when(F.count("*") > 1, F.array(F.lit("duplicate_key"))).otherwise(none).alias("reasons"))
+        rows = alone.withColumn("reasons", none).unionByName(cut(again.join(repeated, "own_key").drop("own_key")))
         if name == "sync_runs":
             staying[name] = _staying_runs(rows)
         for child, column, parent, key in REFERENCES:
@@ -67,7 +65,7 @@ def judge_rows(state: State) -> dict[str, DataFrame]:
 
 def quarantine_report(judged: dict[str, DataFrame]) -> DataFrame:
     """Per table and key with quarantined rows: the distinct reasons and how many rows."""
-    parts = [judged[name].filter(F.size("reasons") > 0).groupBy(_key(name).alias("key_value")).agg(
+    parts = [judged[name].filter(F.size("reasons") > 0).groupBy(row_key(name).alias("key_value")).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons"), F.count("*").alias("rows")).select(
             F.lit(name).alias("table_name"), "key_value", "reasons", "rows") for name in STATE_TABLES]
     return reduce(DataFrame.unionByName, parts)

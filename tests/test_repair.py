@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from syncledger.operators import validate
+from syncledger.operators import repair, validate
 from syncledger.operators.chains import leading_to_a_hit
 from syncledger.plans import requests, writes
 from syncledger.schema import KEYS, REFERENCES, STATE_TABLES
@@ -88,3 +88,13 @@ def test_only_possibly_repeated_keys_are_compared(spark, workdir, monkeypatch):
     got = {(r.table_name, r.check_name, r.key_value, r.occurrences) for r in requests.check_integrity(spark, root).collect()}
     assert got == {("sync_entities", "duplicate_key", f"{ent(4)}|{uid(3, 1)}", 3), ("sync_entities", "duplicate_key", f"{ent(7)}|{uid(3, 1)}", 2),
                    ("sync_entities", "orphan:file_id", uid(3, 2), 16)}
+
+
+def test_tables_are_judged_without_shuffling_them(spark, workdir, capsys):
+    root = write_state(spark, f"{workdir}/s", sync_runs=[run(uid(1, 0))], sync_files=[file(uid(3, 0), uid(1, 0))],
+                       sync_entities=[entity(ent(i), uid(3, i % 2)) for i in range(6)] + [entity(ent(0), uid(3, 0), "failed")])
+    rows = repair.judge_rows(read_state(spark, root))["sync_entities"]
+    rows.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted((r.entity_id, r.reasons) for r in rows.collect() if r.reasons) == (
+        [(ent(0), ["duplicate_key"])] * 2 + [(ent(i), ["orphan:file_id"]) for i in (1, 3, 5)])
