@@ -15,18 +15,18 @@ from syncledger.operators import register as R
 from syncledger.operators import rerun as RR
 from syncledger.operators.validate import request_errors
 from syncledger.plans.common import job_dir, resolve_now, write_result
-from syncledger.session import cut
-from syncledger.sources.requests import request_items
+from syncledger.session import cut, stored
+from syncledger.sources.requests import on_route, request_items
 from syncledger.sources.state import read_api_requests, read_state, write_table
 
 
 def _route_items(spark, data_dir, route, out):
     """Valid items of one route; the route's quarantined requests are written to ``out``."""
-    log = read_api_requests(spark, data_dir)
-    checked = cut(request_errors(log).filter(F.col("route") == route))
+    log = on_route(read_api_requests(spark, data_dir), route)
+    checked = cut(request_errors(log))
     write_result(checked.filter("NOT valid"), out, "quarantine")
     ok = checked.filter("valid").select("request_id")
-    return request_items(log, keep_empty=True).filter(F.col("route") == route).join(ok, "request_id", "left_semi")
+    return request_items(log, keep_empty=True).join(ok, "request_id", "left_semi")
 
 
 def register_syncs(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
@@ -100,7 +100,7 @@ def register_entities(spark: SparkSession, data_dir: str, out_dir=None) -> DataF
 def _bulk_entities(spark, data_dir, out_dir, name):
     out = job_dir(spark, name, out_dir)
     state = read_state(spark, data_dir)
-    reqs = R.entity_requests(_route_items(spark, data_dir, "POST /file/{id}/entity/_bulk", out))
+    reqs = stored(R.entity_requests(_route_items(spark, data_dir, "POST /file/{id}/entity/_bulk", out)), "requests")
     outcomes, _, inserted, upserted = R.register_entities_bulk(
         state.sync_runs, state.sync_files, state.sync_entities, state.changesets, reqs)
     res = write_result(outcomes, out)
