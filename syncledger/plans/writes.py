@@ -178,7 +178,7 @@ def patch_entities(spark: SparkSession, data_dir: str, out_dir=None) -> DataFram
     """PATCH /file/{fileId}/entity/{entityId}: final rows of the patched entities."""
     out = job_dir(spark, "patch_entities", out_dir)
     state = read_state(spark, data_dir)
-    reqs = R.entity_requests(_route_items(spark, data_dir, "PATCH /file/{id}/entity/{entityId}", out))
+    reqs = stored(R.entity_requests(_route_items(spark, data_dir, "PATCH /file/{id}/entity/{entityId}", out)), "requests")
     outcomes, final = P.patch_entities(state.sync_files, state.sync_entities, state.changesets, reqs)
     write_result(outcomes, out, "outcomes")
     final = write_result(final, out)
@@ -190,7 +190,7 @@ def patch_entities_bulk(spark: SparkSession, data_dir: str, out_dir=None) -> Dat
     """PATCH /entity/_bulk: all or nothing per request."""
     out = job_dir(spark, "patch_entities_bulk", out_dir)
     state = read_state(spark, data_dir)
-    reqs = R.entity_requests(_route_items(spark, data_dir, "PATCH /entity/_bulk", out), file_from_path=False)
+    reqs = stored(R.entity_requests(_route_items(spark, data_dir, "PATCH /entity/_bulk", out), file_from_path=False), "requests")
     outcomes, final = P.patch_entities_bulk(state.sync_entities, state.changesets, reqs)
     res = write_result(outcomes, out)
     final = write_result(final, out, "final")
